@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urlsift.operators import features as feat
-from urlsift.plans.workflow import featurize, featurize_tables, prepare_tables
+from urlsift.plans.workflow import (ALL_ROWS_FEATURES_SQL, TRAIN_FEATURES_SQL, featurize,
+                                    featurize_tables, prepare_tables)
 from urlsift.session import scratch_path
 from urlsift.sources.tables import token_docs
 
@@ -74,3 +75,37 @@ def pretokenized_tfidf(spark: SparkSession, tables_dir: str, vocab_size: int = 3
     model = feat.fit_features(docs, tokens_col="words", vocab_size=vocab_size, min_df=min_df)
     return model.long_form(docs, ["doc_id"], tokens_col="words").select(
         "doc_id", "token", "index", "tf", "tfidf")
+
+
+# ------------------------------------------------------------ reference SQL
+VOCABULARY_SQL = TRAIN_FEATURES_SQL + '\nSELECT token, "index", doc_freq, term_freq FROM vocabulary'
+
+IDF_WEIGHTS_SQL = TRAIN_FEATURES_SQL + "\nSELECT token, doc_freq, idf FROM idf"
+
+TERM_COUNTS_SQL = TRAIN_FEATURES_SQL + "\nSELECT row_id, token, tf FROM weights"
+
+TFIDF_SQL = TRAIN_FEATURES_SQL + "\nSELECT row_id, token, tfidf FROM weights"
+
+FIT_APPLY_FEATURES_SQL = TRAIN_FEATURES_SQL + (
+    "\nSELECT row_id, label, split, token, tf, tfidf FROM weights")
+
+FEATURES_FIT_ALL_SQL = ALL_ROWS_FEATURES_SQL + (
+    "\nSELECT row_id, label, split, token, tf, tfidf FROM weights")
+
+PRETOKENIZED_TFIDF_SQL = """
+WITH docs AS (SELECT doc_id, words FROM token_docs WHERE words IS NOT NULL),
+counts AS (
+    SELECT doc_id, token, count(*) AS tf
+    FROM (SELECT doc_id, unnest(list_filter(words, lambda w: w IS NOT NULL)) AS token FROM docs)
+    GROUP BY doc_id, token
+),
+stats AS (SELECT token, count(*) AS doc_freq, sum(tf) AS term_freq FROM counts GROUP BY token),
+vocab AS (
+    SELECT token, (row_number() OVER (ORDER BY term_freq DESC, token) - 1)::INTEGER AS "index",
+           doc_freq
+    FROM stats WHERE doc_freq >= 2 ORDER BY term_freq DESC, token LIMIT 3
+),
+idf AS (SELECT v.*, ln(((SELECT count(*) FROM docs) + 1.0) / (v.doc_freq + 1.0)) AS idf
+        FROM vocab v)
+SELECT c.doc_id, c.token, i."index", c.tf, c.tf * i.idf AS tfidf
+FROM counts c JOIN idf i USING (token)"""

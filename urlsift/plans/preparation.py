@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from urlsift.functions.keyed import keyed_uniform
 from urlsift.operators import sampling as smp
 from urlsift.operators.features import with_tokens
-from urlsift.plans.workflow import ROW_COLUMNS, prepare_tables
+from urlsift.plans.workflow import (KEYED_DRAW_SQL, PREPARED_ROWS_SQL, ROW_COLUMNS, TOKENS_SQL,
+                                    USABLE_ROWS_SQL, prepare_tables)
 from urlsift.sources.tables import labelled_urls
 
 
@@ -128,3 +129,74 @@ def token_class_doc_freq(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_row.groupBy("token").agg(
         F.count_if(F.col("label") == 0).alias("docs_benign"),
         F.count_if(F.col("label") == 1).alias("docs_malicious"))
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements of what the reports above return, for the tests.
+ROW_COLUMNS_SQL = "row_id, url, label, host, source, reported_at, loaded_at"
+
+CLASS_COUNTS_SQL = "SELECT label, count(*) AS rows FROM labelled_urls GROUP BY label"
+
+POSITIVE_RATIO_SQL = "WITH " + USABLE_ROWS_SQL + """
+SELECT positives, positives + negatives AS rows,
+       CASE WHEN positives + negatives > 0
+            THEN positives::DOUBLE / (positives + negatives) END AS ratio
+FROM class_totals"""
+
+FILTER_BY_LABEL_SQL = "WITH " + USABLE_ROWS_SQL + f"""
+SELECT {ROW_COLUMNS_SQL} FROM usable WHERE label = 1"""
+
+_FRACTION_ALL = ("CASE WHEN t.positives + t.negatives > 0 "
+                 "THEN t.positives::DOUBLE / (t.positives + t.negatives) ELSE 0 END")
+_FRACTION_EQUAL = ("CASE WHEN t.negatives > 0 "
+                   "THEN least(1.0, t.positives::DOUBLE / t.negatives) ELSE 0 END")
+_SAMPLE_DRAW = KEYED_DRAW_SQL.format(purpose="sample", seed=100, key="u.row_id")
+
+SAMPLE_NEGATIVES_SQL = "WITH " + USABLE_ROWS_SQL + f"""
+SELECT {ROW_COLUMNS_SQL} FROM usable u, class_totals t
+WHERE u.label = 0 AND {_SAMPLE_DRAW} < {_FRACTION_ALL}"""
+
+UNION_CLASSES_SQL = FILTER_BY_LABEL_SQL + "\nUNION ALL\n" + SAMPLE_NEGATIVES_SQL.split(
+    USABLE_ROWS_SQL, 1)[1].strip()
+
+REBALANCE_SQL = "WITH " + USABLE_ROWS_SQL + f"""
+SELECT {ROW_COLUMNS_SQL} FROM usable u, class_totals t
+WHERE u.label = 1 OR (u.label = 0 AND {_SAMPLE_DRAW} < {_FRACTION_ALL})"""
+
+REBALANCE_EQUAL_SQL = "WITH " + USABLE_ROWS_SQL + f"""
+SELECT {ROW_COLUMNS_SQL} FROM usable u, class_totals t
+WHERE u.label = 1 OR (u.label = 0 AND {_SAMPLE_DRAW} < {_FRACTION_EQUAL})"""
+
+TRAIN_TEST_SPLIT_SQL = PREPARED_ROWS_SQL + "\nSELECT row_id, url, label, split FROM prepared"
+
+CV_FOLDS_SQL = PREPARED_ROWS_SQL + """
+SELECT row_id, label, floor(5 * """ + KEYED_DRAW_SQL.format(
+    purpose="fold", seed=100, key="row_id") + """)::INTEGER AS fold
+FROM prepared WHERE split = 'train'"""
+
+ROW_COUNTS_SQL = PREPARED_ROWS_SQL + """
+SELECT t.positives + t.negatives AS usable_rows, t.positives, t.negatives,
+       (SELECT count(*) FROM prepared) AS rebalanced_rows,
+       (SELECT count(*) FROM prepared WHERE split = 'train') AS train_rows,
+       (SELECT count(*) FROM prepared WHERE split = 'test') AS test_rows
+FROM class_totals t"""
+
+LABELLED_DATA_PROFILE_SQL = PREPARED_ROWS_SQL + """
+SELECT 'raw' AS stage, label, count(*) AS rows FROM labelled_urls GROUP BY label
+UNION ALL SELECT 'usable', label, count(*) FROM usable GROUP BY label
+UNION ALL SELECT 'rebalanced', label, count(*) FROM prepared GROUP BY label
+UNION ALL SELECT split, label, count(*) FROM prepared GROUP BY split, label"""
+
+PREVIEW_SQL = """
+SELECT (row_number() OVER (ORDER BY row_id))::INTEGER AS rank, row_id,
+       CASE WHEN length(url) <= 20 THEN url ELSE substr(url, 1, 17) || '...' END AS url_cut,
+       label
+FROM labelled_urls ORDER BY row_id LIMIT 5"""
+
+TOKEN_CLASS_DOC_FREQ_SQL = "WITH " + USABLE_ROWS_SQL + f""",
+row_tokens AS (
+    SELECT label, unnest(list_distinct({TOKENS_SQL.format(text='url')})) AS token FROM usable
+)
+SELECT token, count(*) FILTER (WHERE label = 0) AS docs_benign,
+       count(*) FILTER (WHERE label = 1) AS docs_malicious
+FROM row_tokens GROUP BY token"""

@@ -93,3 +93,67 @@ def featurize(prepared: Prepared, fit_on: str = "train",
 def featurize_tables(spark: SparkSession, tables_dir: str, fit_on: str = "train",
                      **kwargs) -> Featurized:
     return featurize(prepare_tables(spark, tables_dir, **kwargs), fit_on=fit_on)
+
+
+# ------------------------------------------------------------ reference SQL
+# The same preparation in DuckDB SQL, used by the tests to check the Spark
+# jobs. Copies of a report are told apart by ``occ`` (an occurrence number);
+# the keyed draws and the tokeniser match the Spark expressions (DuckDB
+# lower-cases a dotted capital I differently, so it is rewritten first).
+KEYED_DRAW_SQL = "('0x' || substr(md5('{purpose}:{seed}:' || {key}::VARCHAR), 1, 8))::BIGINT / 4294967296.0"
+
+TOKENS_SQL = ("list_filter(regexp_split_to_array(lower(replace({text}, 'İ', 'i' || chr(775))), "
+              "'[^A-Za-z0-9_]+'), lambda t: t <> '')")
+
+USABLE_ROWS_SQL = """
+usable AS (
+    SELECT * FROM labelled_urls WHERE url IS NOT NULL AND label IN (0, 1)
+),
+class_totals AS (
+    SELECT count(*) FILTER (WHERE label = 1) AS positives,
+           count(*) FILTER (WHERE label = 0) AS negatives FROM usable
+)"""
+
+PREPARED_ROWS_SQL = "WITH " + USABLE_ROWS_SQL + """,
+rebalanced AS (
+    SELECT u.* FROM usable u, class_totals t
+    WHERE u.label = 1 OR (u.label = 0 AND """ + KEYED_DRAW_SQL.format(
+    purpose="sample", seed=100, key="u.row_id") + """
+          < CASE WHEN t.positives + t.negatives > 0
+                 THEN t.positives::DOUBLE / (t.positives + t.negatives) ELSE 0 END)
+),
+prepared AS (
+    SELECT *, row_number() OVER () AS occ,
+           CASE WHEN """ + KEYED_DRAW_SQL.format(purpose="split", seed=100, key="row_id") + """ < 0.8
+                THEN 'train' ELSE 'test' END AS split,
+           """ + TOKENS_SQL.format(text="url") + """ AS tokens
+    FROM rebalanced
+)"""
+
+FEATURES_SQL_TEMPLATE = """,
+token_counts AS (
+    SELECT occ, token, count(*) AS tf
+    FROM (SELECT occ, unnest(tokens) AS token FROM prepared) GROUP BY occ, token
+),
+fit_rows AS (SELECT count(*) AS m FROM prepared WHERE {fit_filter}),
+token_stats AS (
+    SELECT c.token, count(*) AS doc_freq, sum(c.tf) AS term_freq
+    FROM token_counts c JOIN prepared r USING (occ) WHERE {fit_filter} GROUP BY c.token
+),
+vocabulary AS (
+    SELECT token, (row_number() OVER (ORDER BY term_freq DESC, token) - 1)::INTEGER AS "index",
+           doc_freq, term_freq
+    FROM token_stats WHERE doc_freq >= 5
+    ORDER BY term_freq DESC, token LIMIT 10000
+),
+idf AS (
+    SELECT v.*, ln((f.m + 1.0) / (v.doc_freq + 1.0)) AS idf FROM vocabulary v, fit_rows f
+),
+weights AS (
+    SELECT r.occ, r.row_id, r.label, r.split, c.token, c.tf, c.tf * i.idf AS tfidf
+    FROM token_counts c JOIN prepared r USING (occ) JOIN idf i USING (token)
+)"""
+
+TRAIN_FEATURES_SQL = PREPARED_ROWS_SQL + FEATURES_SQL_TEMPLATE.format(
+    fit_filter="split = 'train'")
+ALL_ROWS_FEATURES_SQL = PREPARED_ROWS_SQL + FEATURES_SQL_TEMPLATE.format(fit_filter="true")

@@ -108,7 +108,7 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
     feed delivery is one file of bounded size, the unit a CSV reader could
     not split anyway once quoted fields may hold line breaks.
     """
-    files = (spark.read.schema("value string").option("wholetext", "true").text(path)
+    files = (spark.read.schema("value string").text(path, wholetext=True)
              .select(F.col("_metadata.file_name").alias("file_name"), "value"))
     return files_to_lines(files)
 

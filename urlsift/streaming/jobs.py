@@ -91,10 +91,10 @@ def feed_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
     value of a ``file_name=<name>`` folder holding the delivery.
     """
     schema = "value string, file_name string" if name_from_folder else "value string"
-    reader = spark.readStream.schema(schema).option("wholetext", "true")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.text(folder)
+    files = reader.text(folder, wholetext=True)
     name = F.col("file_name") if name_from_folder else F.col("_metadata.file_name")
     return feed_csv.files_to_lines(files.select(name.alias("file_name"), "value"))
 

@@ -54,10 +54,21 @@ def with_runs(df: DataFrame, tokens_col: str = "tokens", runs_col: str = "runs")
     return with_token_runs(df, tokens_col, runs_col)
 
 
+def explode_runs(df: DataFrame, keep: list[str], runs_col: str = "runs") -> DataFrame:
+    """One row per ``(row, distinct token)``: ``keep`` + struct ``r`` of token and tf.
+
+    ``explode_outer`` plus a filter on the generated column, rather than
+    ``explode``: for ``explode`` the optimizer infers a non-empty-array filter
+    and pushes it below the projections that build the runs, which would
+    compute the in-row counting twice.
+    """
+    return (df.select(*keep, F.explode_outer(runs_col).alias("r"))
+            .where(F.col("r").isNotNull()))
+
+
 def token_stats(docs: DataFrame, tokens_col: str = "tokens") -> DataFrame:
     """``(token, doc_freq, term_freq)`` over the rows of ``docs`` (copies counted)."""
-    exploded = with_token_runs(docs.select(tokens_col), tokens_col).select(
-        F.explode("runs").alias("r"))
+    exploded = explode_runs(with_token_runs(docs.select(tokens_col), tokens_col), [])
     return (exploded.groupBy(F.col("r.token").alias("token"))
             .agg(F.count(F.lit(1)).alias("doc_freq"), F.sum("r.tf").alias("term_freq")))
 
@@ -111,8 +122,7 @@ class FeatureModel:
         """
         spark = df.sparkSession
         vocab = F.broadcast(self.table(spark).select("token", "index", "idf"))
-        exploded = with_token_runs(df.select(*keep, tokens_col), tokens_col).select(
-            *keep, F.explode("runs").alias("r"))
+        exploded = explode_runs(with_token_runs(df.select(*keep, tokens_col), tokens_col), keep)
         return (exploded.join(vocab, exploded["r.token"] == vocab["token"], "inner")
                 .select(*[exploded[c] for c in keep], vocab["token"], vocab["index"],
                         exploded["r.tf"].alias("tf"),
@@ -179,10 +189,13 @@ def vocabulary_frame(docs: DataFrame, tokens_col: str = "tokens",
 
 
 def fit_features(docs: DataFrame, tokens_col: str = "tokens",
-                 vocab_size: int = DEFAULT_VOCAB_SIZE, min_df: float = DEFAULT_MIN_DF
-                 ) -> FeatureModel:
-    """Fit vocabulary and IDF on ``docs`` (copies counted as rows)."""
-    rows = docs.count()
+                 vocab_size: int = DEFAULT_VOCAB_SIZE, min_df: float = DEFAULT_MIN_DF,
+                 rows: int | None = None) -> FeatureModel:
+    """Fit vocabulary and IDF on ``docs`` (copies counted as rows).
+
+    ``rows`` is the number of rows of ``docs`` when the caller already knows it.
+    """
+    rows = docs.count() if rows is None else rows
     vocab = vocabulary_frame(docs, tokens_col, vocab_size, min_df, rows).collect()
     vocab.sort(key=lambda r: r["index"])
     return FeatureModel(tokens=[r["token"] for r in vocab],

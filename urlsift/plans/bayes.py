@@ -31,7 +31,7 @@ class BayesRun:
 
 def fit_bayes(fitted: Featurized) -> BayesRun:
     train = fitted.prepared.train
-    models.require_both_classes(train)
+    fitted.require_both_classes()
     return BayesRun(fitted, models.fit_naive_bayes(fitted.vectors(train)))
 
 

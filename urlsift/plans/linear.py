@@ -33,13 +33,13 @@ class LinearRun:
 
 def fit_lr(fitted: Featurized, **params) -> LinearRun:
     train = fitted.prepared.train
-    models.require_both_classes(train)
+    fitted.require_both_classes()
     return LinearRun(fitted, models.fit_logistic_regression(fitted.vectors(train), **params))
 
 
 def fit_svm(fitted: Featurized, **params) -> LinearRun:
     train = fitted.prepared.train
-    models.require_both_classes(train)
+    fitted.require_both_classes()
     return LinearRun(fitted, models.fit_linear_svm(fitted.vectors(train), **params))
 
 

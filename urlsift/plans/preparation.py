@@ -125,7 +125,8 @@ def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_class_doc_freq(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benign and malicious usable rows containing each token (a row counts once)."""
     usable = with_tokens(smp.usable_rows(labelled_urls(spark, tables_dir)))
-    per_row = usable.select("label", F.explode(F.array_distinct("tokens")).alias("token"))
+    per_row = (usable.select("label", F.explode_outer(F.array_distinct("tokens")).alias("token"))
+               .where(F.col("token").isNotNull()))
     return per_row.groupBy("token").agg(
         F.count_if(F.col("label") == 0).alias("docs_benign"),
         F.count_if(F.col("label") == 1).alias("docs_malicious"))

@@ -69,11 +69,11 @@ def grid_search(fitted: Featurized, settings=None, num_folds: int = NUM_FOLDS,
     spark = fitted.prepared.rebalanced.sparkSession
     settings = settings or grid()
     parallelism = parallelism or default_parallelism(spark)
+    fitted.require_both_classes()
     train = assign_folds(fitted.prepared.train, num_folds)
     vectors = fitted.vectors(train).select("row_id", "label", "fold", "features")
     vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        models.require_both_classes(vectors)
         tasks = [(r, a, f) for f in range(num_folds) for r, a in settings]
 
         def fit_one(task):

@@ -57,10 +57,21 @@ def prepare_tables(spark: SparkSession, tables_dir: str, **kwargs) -> Prepared:
 
 @dataclass
 class Featurized:
-    """A prepared table with features fitted on its training rows (or on all rows)."""
+    """A prepared table with features fitted on its training rows (or on all rows).
+
+    ``train_classes`` holds the training rows' (benign, malicious) counts,
+    taken in the same pass that counts the rows the features are fitted on.
+    """
 
     prepared: Prepared
     features: feat.FeatureModel
+    train_classes: tuple[int, int] = (0, 0)
+
+    def require_both_classes(self) -> None:
+        benign, malicious = self.train_classes
+        if not benign or not malicious:
+            raise ValueError(f"training rows need both classes; got {malicious} malicious "
+                             f"and {benign} benign")
 
     def vectors(self, df: DataFrame) -> DataFrame:
         return self.features.vectors(df)
@@ -80,14 +91,18 @@ def featurize(prepared: Prepared, fit_on: str = "train",
     """Fit vocabulary and IDF on the training rows (``fit_on="train"``) or on
     every rebalanced row (``fit_on="all"``, which lets test rows shape the
     features)."""
-    if fit_on == "train":
-        docs = prepared.train
-    elif fit_on == "all":
-        docs = prepared.rebalanced
-    else:
+    if fit_on not in ("train", "all"):
         raise ValueError(f"fit_on must be 'train' or 'all', not {fit_on!r}")
-    model = feat.fit_features(docs, vocab_size=vocab_size, min_df=min_df)
-    return Featurized(prepared=prepared, features=model)
+    is_train = F.col("split") == "train"
+    stats = prepared.rebalanced.agg(
+        F.count(F.lit(1)).alias("all_rows"), F.count_if(is_train).alias("train_rows"),
+        F.count_if(is_train & (F.col("label") == 0)).alias("benign"),
+        F.count_if(is_train & (F.col("label") == 1)).alias("malicious")).first()
+    docs = prepared.train if fit_on == "train" else prepared.rebalanced
+    rows = stats["train_rows"] if fit_on == "train" else stats["all_rows"]
+    model = feat.fit_features(docs, vocab_size=vocab_size, min_df=min_df, rows=rows)
+    return Featurized(prepared=prepared, features=model,
+                      train_classes=(int(stats["benign"]), int(stats["malicious"])))
 
 
 def featurize_tables(spark: SparkSession, tables_dir: str, fit_on: str = "train",

@@ -119,8 +119,9 @@ def files_to_lines(files: DataFrame, file_col: str = "file_name", text_col: str
     parts = F.split(F.col(text_col), "\n", -1)
     trimmed = F.when(F.col(text_col).endswith("\n"),
                      F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
-    return files.select(F.col(file_col).alias("file_name"),
-                        F.posexplode(trimmed).alias("pos", "line")).select(
+    exploded = files.select(F.col(file_col).alias("file_name"),
+                            F.posexplode_outer(trimmed).alias("pos", "line"))
+    return exploded.where(F.col("pos").isNotNull()).select(
         "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
 
 

@@ -23,9 +23,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Above this many groups the quantile cut points stay distributed instead of
-# being broadcast from the driver.
-MAX_BROADCAST_GROUPS = 20_000
+# Cut points (groups x buckets doubles) are collected and broadcast only up to
+# this many values (8 MB); beyond it they stay distributed and are joined.
+MAX_BROADCAST_CUTS = 1_000_000
 MAX_BUCKETS = 2048
 
 
@@ -61,8 +61,9 @@ def running_totals(df: DataFrame, group_cols: list[str], order_col: str,
     if fractions:
         cuts = df.groupBy(*groups).agg(
             F.percentile_approx(order_col, fractions, 10_000).alias("_bounds"))
-        local = cuts.limit(MAX_BROADCAST_GROUPS + 1).collect()
-        if len(local) <= MAX_BROADCAST_GROUPS:
+        max_groups = max(1, MAX_BROADCAST_CUTS // len(fractions))
+        local = cuts.limit(max_groups + 1).collect()
+        if len(local) <= max_groups:
             cuts = F.broadcast(df.sparkSession.createDataFrame(local, cuts.schema))
         bucketed = (df.join(cuts, groups, "inner")
                     .withColumn("_bucket", _bucket_of(F.col(order_col), F.col("_bounds")))

@@ -107,9 +107,9 @@ per_threshold AS (
     FROM scored WHERE score IS NOT NULL AND NOT isnan(score) GROUP BY detector, score
 ),
 curve AS (
-    SELECT *, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp,
-           sum(pos) OVER (PARTITION BY detector) AS total_pos,
-           sum(neg) OVER (PARTITION BY detector) AS total_neg
+    SELECT *, (sum(pos) OVER w)::BIGINT AS tp, (sum(neg) OVER w)::BIGINT AS fp,
+           (sum(pos) OVER (PARTITION BY detector))::BIGINT AS total_pos,
+           (sum(neg) OVER (PARTITION BY detector))::BIGINT AS total_neg
     FROM per_threshold
     WINDOW w AS (PARTITION BY detector ORDER BY threshold DESC
                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)

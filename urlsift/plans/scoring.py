@@ -59,9 +59,17 @@ def skipped_rows(rows: DataFrame, url_col: str = "url") -> int:
 
 def score_incoming_urls(spark: SparkSession, tables_dir: str,
                         out_dir: str | None = None) -> DataFrame:
-    """Score incoming URLs with the saved chain and model; write and return the scores."""
+    """Score incoming URLs with the saved chain and model; write and return the scores.
+
+    Beside the scores (``<out>/scores``) a one-row summary (``<out>/summary``)
+    records how many rows were scored and how many were left out for a
+    missing URL.
+    """
     scorer = SavedScorer.load(spark, train_and_save(spark, tables_dir))
-    scores = scorer.score(incoming_urls(spark, tables_dir))
+    incoming = incoming_urls(spark, tables_dir)
     target = out_dir or scratch_path(spark, "incoming-scores")
-    scores.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    scorer.score(incoming).write.mode("overwrite").parquet(f"{target}/scores")
+    summary = incoming.agg(F.count_if(F.col("url").isNotNull()).alias("scored_rows"),
+                           F.count_if(F.col("url").isNull()).alias("null_url_rows"))
+    summary.coalesce(1).write.mode("overwrite").parquet(f"{target}/summary")
+    return spark.read.parquet(f"{target}/scores")

@@ -152,7 +152,7 @@ token_counts AS (
 ),
 fit_rows AS (SELECT count(*) AS m FROM prepared WHERE {fit_filter}),
 token_stats AS (
-    SELECT c.token, count(*) AS doc_freq, sum(c.tf) AS term_freq
+    SELECT c.token, count(*) AS doc_freq, sum(c.tf)::BIGINT AS term_freq
     FROM token_counts c JOIN prepared r USING (occ) WHERE {fit_filter} GROUP BY c.token
 ),
 vocabulary AS (

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from urlsift.operators import features as feat
 from urlsift.operators import sampling as smp
+from urlsift.operators.partitioning import spread
 from urlsift.sources.tables import labelled_urls
 
 ROW_COLUMNS = ["row_id", "url", "label", "host", "source", "reported_at", "loaded_at"]
@@ -42,7 +43,7 @@ class Prepared:
 def prepare(raw: DataFrame, ratio: str = "all", sample_seed: int = smp.DEFAULT_SEED,
             split_seed: int = smp.DEFAULT_SEED, train_fraction: float = 0.8) -> Prepared:
     """Usable rows, rebalanced and split by keyed draws, with URL tokens."""
-    usable = smp.usable_rows(raw)
+    usable = spread(smp.usable_rows(raw))
     positives, negatives = smp.class_totals(usable)
     reb = smp.rebalance(usable, ratio=ratio, seed=sample_seed, totals=(positives, negatives))
     reb = smp.assign_split(reb, train_fraction, seed=split_seed)

@@ -133,3 +133,21 @@ def write_ingest(classified: DataFrame, out_dir: str) -> dict[str, str]:
     quarantine_rows(classified).write.mode("overwrite").parquet(paths["quarantine"])
     outcome_counts(classified).coalesce(1).write.mode("overwrite").parquet(paths["outcomes"])
     return paths
+
+
+LABELLED_CSV_SCHEMA = "url string, label int, _corrupt_record string"
+
+
+def read_labelled_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read ``url,label`` CSV files with Spark's CSV reader and a declared schema.
+
+    The header line of each file is skipped, quoted fields may hold commas,
+    ``#`` starts data rather than a comment, and a line that does not fit the
+    schema is kept whole in ``_corrupt_record`` instead of failing the read
+    or silently shifting columns. The file each row came from is ``file_name``.
+    """
+    reader = (spark.read.schema(LABELLED_CSV_SCHEMA).option("header", "true")
+              .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt_record")
+              .option("encoding", "UTF-8"))
+    return reader.csv(path).select("url", "label", "_corrupt_record",
+                                   F.col("_metadata.file_path").alias("file_path"))

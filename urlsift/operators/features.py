@@ -151,11 +151,14 @@ class FeatureModel:
 
     # ------------------------------------------------------------ persistence
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the vocabulary table (Parquet) and the row count (JSON) under ``path``."""
-        self.table(spark).coalesce(1).write.mode("overwrite").parquet(f"{path}/vocabulary")
+        """Write the vocabulary table (Parquet) and the row count (JSON) under ``path``.
+
+        Fails if they exist already: nothing under ``path`` is replaced.
+        """
+        self.table(spark).coalesce(1).write.parquet(f"{path}/vocabulary")
         meta = spark.createDataFrame([(json.dumps({"fitted_rows": self.fitted_rows}),)],
                                      "meta string")
-        meta.coalesce(1).write.mode("overwrite").text(f"{path}/meta")
+        meta.coalesce(1).write.text(f"{path}/meta")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FeatureModel":

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -114,14 +115,14 @@ def lr_holdout_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_holdout(spark: SparkSession, tables_dir: str, rounds: int = 5,
-                     base_seed: int = 100) -> DataFrame:
+                     base_seed: int = 100, parallelism: int = 5) -> DataFrame:
     """Rounds of fresh split, LR refit and test evaluation, plus their mean.
 
     Round ``r`` draws the split with seed ``base_seed + r``; rebalancing keeps
-    its seed. Features and model are refitted per round.
+    its seed. Features and model are refitted per round; rounds are fitted
+    concurrently, each as its own series of Spark jobs.
     """
-    rows = []
-    for r in range(rounds):
+    def one_round(r: int) -> DataFrame:
         prepared = prepare_tables(spark, tables_dir, split_seed=base_seed + r)
         run = fit_lr(featurize(prepared))
         sizes = prepared.rebalanced.agg(
@@ -129,7 +130,10 @@ def repeated_holdout(spark: SparkSession, tables_dir: str, rounds: int = 5,
             F.count_if(F.col("split") == "test").alias("test_rows"))
         quality = quality_row(run.test_scores).select("auc", "f1")
         row = merge_single_rows([sizes, quality], ["train_rows", "test_rows", "auc", "f1"])
-        rows.append(row.select(F.lit(r).cast("int").alias("round"), "*"))
+        return row.select(F.lit(r).cast("int").alias("round"), "*")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        rows = list(pool.map(one_round, range(rounds)))
     per_round = rows[0]
     for other in rows[1:]:
         per_round = per_round.unionByName(other)

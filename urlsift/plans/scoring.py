@@ -31,7 +31,7 @@ class SavedScorer:
 
     def save(self, spark: SparkSession, path: str) -> str:
         self.features.save(spark, f"{path}/features")
-        self.model.write().overwrite().save(f"{path}/naive_bayes")
+        self.model.write().save(f"{path}/naive_bayes")
         return path
 
     @classmethod
@@ -68,8 +68,8 @@ def score_incoming_urls(spark: SparkSession, tables_dir: str,
     scorer = SavedScorer.load(spark, train_and_save(spark, tables_dir))
     incoming = incoming_urls(spark, tables_dir)
     target = out_dir or scratch_path(spark, "incoming-scores")
-    scorer.score(incoming).write.mode("overwrite").parquet(f"{target}/scores")
+    scorer.score(incoming).write.parquet(f"{target}/scores")
     summary = incoming.agg(F.count_if(F.col("url").isNotNull()).alias("scored_rows"),
                            F.count_if(F.col("url").isNull()).alias("null_url_rows"))
-    summary.coalesce(1).write.mode("overwrite").parquet(f"{target}/summary")
+    summary.coalesce(1).write.parquet(f"{target}/summary")
     return spark.read.parquet(f"{target}/scores")

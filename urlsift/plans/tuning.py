@@ -72,7 +72,12 @@ def grid_search(fitted: Featurized, settings=None, num_folds: int = NUM_FOLDS,
     fitted.require_both_classes()
     train = assign_folds(fitted.prepared.train, num_folds)
     vectors = fitted.vectors(train).select("row_id", "label", "fold", "features")
-    vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
+    # ``parallelism`` fits run at once; giving each a 1/parallelism share of the
+    # partitions keeps the tasks in flight at the input's partition count
+    # instead of multiplying tiny tasks (a narrow coalesce, no shuffle).
+    parts = vectors.rdd.getNumPartitions()
+    vectors = vectors.coalesce(max(1, parts // parallelism)).persist(
+        StorageLevel.MEMORY_AND_DISK)
     try:
         tasks = [(r, a, f) for f in range(num_folds) for r, a in settings]
 

@@ -126,12 +126,15 @@ def files_to_lines(files: DataFrame, file_col: str = "file_name", text_col: str
 
 
 def write_ingest(classified: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write the clean table and the quarantine as Parquet; returns their paths."""
+    """Write the clean table, the quarantine and outcome counts as Parquet.
+
+    Returns their paths; fails rather than replace existing output.
+    """
     paths = {"clean": f"{out_dir}/clean", "quarantine": f"{out_dir}/quarantine",
              "outcomes": f"{out_dir}/outcomes"}
-    accepted_rows(classified).write.mode("overwrite").parquet(paths["clean"])
-    quarantine_rows(classified).write.mode("overwrite").parquet(paths["quarantine"])
-    outcome_counts(classified).coalesce(1).write.mode("overwrite").parquet(paths["outcomes"])
+    accepted_rows(classified).write.parquet(paths["clean"])
+    quarantine_rows(classified).write.parquet(paths["quarantine"])
+    outcome_counts(classified).coalesce(1).write.parquet(paths["outcomes"])
     return paths
 
 

@@ -5,8 +5,10 @@ Each job takes a streaming source folder plus a sink and a checkpoint folder
 restarted query resumes exactly where the last committed micro-batch ended:
 
 * running counts (labels, detector confusion cells) keep one state row per
-  key and rewrite the complete, small result table on every micro-batch --
-  rewriting is idempotent, so a replayed batch cannot double count;
+  key; every micro-batch appends the keys it changed, tagged with its batch
+  id, and the current counts are the latest row per key -- a replayed batch
+  appends identical rows, so nothing is counted twice and nothing is
+  overwritten;
 * scoring and ingest are stateless per row and append through Spark's file
   sink, whose commit log makes each input row land exactly once.
 
@@ -36,19 +38,43 @@ def parquet_stream(spark: SparkSession, folder: str, table: str,
     return reader.parquet(folder)
 
 
-def _overwrite_each_batch(sink: str):
+def _append_batch_updates(sink: str):
+    """Append each micro-batch's updated counts, tagged with its batch id.
+
+    Nothing in the sink is ever replaced: a batch replayed after a failure
+    appends the same rows under the same batch id again, and readers take,
+    per key, the row of the highest batch id (``latest_counts``).
+    """
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(sink)
+        batch.withColumn("batch_id", F.lit(epoch_id).cast("bigint")).coalesce(1) \
+            .write.mode("append").parquet(sink)
     return write
 
 
-def _start(stream: DataFrame, checkpoint: str, once: bool, **kw) -> StreamingQuery:
-    writer = stream.writeStream.option("checkpointLocation", checkpoint)
-    for key, value in kw.items():
-        writer = getattr(writer, key)(*value) if isinstance(value, tuple) else \
-            getattr(writer, key)(value)
-    writer = writer.trigger(availableNow=True) if once else \
-        writer.trigger(processingTime="10 seconds")
+def latest_counts(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
+    """The current running counts in a sink written by a counting stream."""
+    updates = spark.read.parquet(sink)
+    values = [c for c in updates.columns if c not in keys and c != "batch_id"]
+    latest = updates.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), "batch_id").alias("v"))
+    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+
+
+def _start(stream: DataFrame, checkpoint: str, once: bool, output_mode: str,
+           path: str | None = None, batch_writer=None) -> StreamingQuery:
+    """Start ``stream`` into a Parquet file sink at ``path`` or through ``batch_writer``.
+
+    ``once`` drains what has arrived and stops (``availableNow``); otherwise
+    the query keeps running with a 10-second trigger.
+    """
+    writer = (stream.writeStream.option("checkpointLocation", checkpoint)
+              .outputMode(output_mode))
+    if batch_writer is not None:
+        writer = writer.foreachBatch(batch_writer)
+    else:
+        writer = writer.format("parquet").option("path", path)
+    writer = (writer.trigger(availableNow=True) if once
+              else writer.trigger(processingTime="10 seconds"))
     return writer.start()
 
 
@@ -56,8 +82,8 @@ def start_class_counts(stream: DataFrame, sink: str, checkpoint: str,
                        once: bool = True) -> StreamingQuery:
     """Running rows per label value (NULL a value of its own) of a labelled-URL stream."""
     counts = stream.groupBy("label").agg(F.count(F.lit(1)).alias("rows"))
-    return _start(counts, checkpoint, once, outputMode="complete",
-                  foreachBatch=_overwrite_each_batch(sink))
+    return _start(counts, checkpoint, once, "update",
+                  batch_writer=_append_batch_updates(sink))
 
 
 def start_detector_confusion(stream: DataFrame, labelled: DataFrame, sink: str,
@@ -71,16 +97,15 @@ def start_detector_confusion(stream: DataFrame, labelled: DataFrame, sink: str,
              .select("row_id", "detector", "prediction")
              .join(report_labels(labelled), "row_id", "inner"))
     counts = ev.confusion_counts(calls, group_cols=["detector"])
-    return _start(counts, checkpoint, once, outputMode="complete",
-                  foreachBatch=_overwrite_each_batch(sink))
+    return _start(counts, checkpoint, once, "update",
+                  batch_writer=_append_batch_updates(sink))
 
 
 def start_scoring(stream: DataFrame, scorer: SavedScorer, sink: str, checkpoint: str,
                   once: bool = True) -> StreamingQuery:
     """Append ``url_id, score, p_malicious, prediction`` for every arriving URL."""
     scores = scorer.score(stream)
-    return _start(scores, checkpoint, once, outputMode="append", format="parquet",
-                  option=("path", sink))
+    return _start(scores, checkpoint, once, "append", path=sink)
 
 
 def feed_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
@@ -103,10 +128,10 @@ def start_ingest(lines: DataFrame, clean_sink: str, quarantine_sink: str,
                  checkpoint: str, once: bool = True) -> list[StreamingQuery]:
     """Two appending queries over the same file stream: clean rows and the quarantine."""
     classified = feed_csv.classify_lines(lines)
-    clean = _start(feed_csv.accepted_rows(classified), f"{checkpoint}/clean", once,
-                   outputMode="append", format="parquet", option=("path", clean_sink))
+    clean = _start(feed_csv.accepted_rows(classified), f"{checkpoint}/clean", once, "append",
+                   path=clean_sink)
     rejected = _start(feed_csv.quarantine_rows(classified), f"{checkpoint}/quarantine", once,
-                      outputMode="append", format="parquet", option=("path", quarantine_sink))
+                      "append", path=quarantine_sink)
     return [clean, rejected]
 
 

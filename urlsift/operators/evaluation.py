@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from urlsift.functions.ratios import f1_from_pr, safe_ratio
 from urlsift.operators.cumulative import running_totals
+from urlsift.operators.partitioning import materialize
 
 COUNT_COLUMNS = ["tp", "tn", "fp", "fn", "total"]
 METRIC_COLUMNS = ["accuracy", "precision", "recall", "f1"]
@@ -84,6 +85,44 @@ def rmse(scored: DataFrame, label_col: str = "label", prediction_col: str = "pre
 
 
 # --------------------------------------------------------------------- curves
+def score_groups(scored: DataFrame, score_col: str = "score", label_col: str = "label",
+                 group_cols: list[str] = (), decimals: int | None = None,
+                 extra_keys: list[str] = ()) -> DataFrame:
+    """Scored rows aggregated per group, extra keys and distinct score ``threshold``.
+
+    ``pos``/``neg`` count rows of label 1/0 with a usable score (not NULL or
+    NaN) -- the curve inputs; ``n1``/``n0``/``rows`` count every row -- the
+    inputs of confusion counts. Rows without a usable score fall in the
+    ``threshold`` NULL group. With ``decimals`` scores are rounded first, so
+    float noise does not split equal scores. Validity is checked inside the
+    aggregate, not in a filter, so no predicate on a model output is pushed
+    below the model's inputs.
+    """
+    groups = list(group_cols) + list(extra_keys)
+    raw = F.col(score_col).cast("double")
+    valid = F.col(score_col).isNotNull() & ~F.isnan(F.col(score_col))
+    s = F.round(raw, decimals) if decimals is not None else raw
+    y = F.col(label_col)
+    return (scored.groupBy(*groups, F.when(valid, s).alias("threshold"))
+            .agg(F.count_if(valid & (y == 1)).alias("pos"),
+                 F.count_if(valid & (y == 0)).alias("neg"),
+                 F.count_if(y == 1).alias("n1"), F.count_if(y == 0).alias("n0"),
+                 F.count(F.lit(1)).alias("rows")))
+
+
+def counts_at_thresholds(per: DataFrame, group_cols: list[str] = (),
+                         buckets: int | None = None) -> DataFrame:
+    """Threshold table from one row per group and distinct score with ``pos``/``neg``."""
+    groups = list(group_cols)
+    cum = running_totals(per.select(*groups, "threshold", "pos", "neg"), groups, "threshold",
+                         ["pos", "neg"], descending=True, buckets=buckets)
+    return cum.select(*groups, "threshold", "pos", "neg",
+                      F.col("cum_pos").alias("tp"), F.col("cum_neg").alias("fp"),
+                      (F.col("total_pos") - F.col("cum_pos")).alias("fn"),
+                      (F.col("total_neg") - F.col("cum_neg")).alias("tn"),
+                      F.col("total_pos").alias("P"), F.col("total_neg").alias("N"))
+
+
 def threshold_counts(scored: DataFrame, score_col: str = "score", label_col: str = "label",
                      group_cols: list[str] = (), decimals: int | None = None,
                      buckets: int | None = None) -> DataFrame:
@@ -92,29 +131,40 @@ def threshold_counts(scored: DataFrame, score_col: str = "score", label_col: str
     Rows with a NULL or NaN score, or a label other than 0/1, are ignored.
     One row per group and distinct score ``threshold`` with ``pos``/``neg``
     (rows at exactly that score), ``tp``/``fp`` (rows at or above it),
-    ``fn``, ``tn`` and the group's ``P``/``N``. With ``decimals`` scores are
-    rounded first, so float noise does not split equal scores.
+    ``fn``, ``tn`` and the group's ``P``/``N``. The per-score aggregate is
+    computed once and checkpointed; the quantile cuts, bucket totals and
+    running sums all read it.
     """
     groups = list(group_cols)
-    s = F.col(score_col).cast("double")
-    if decimals is not None:
-        s = F.round(s, decimals)
-    # Validity of the score is checked inside the aggregate, not in a filter,
-    # so no predicate on a model output is pushed below the model's inputs.
-    valid = F.col(score_col).isNotNull() & ~F.isnan(F.col(score_col))
-    y = F.col(label_col)
-    per = (scored.where(y.isin(0, 1))
-           .groupBy(*groups, F.when(valid, s).alias("threshold"))
-           .agg(F.count_if(valid & (y == 1)).alias("pos"),
-                F.count_if(valid & (y == 0)).alias("neg"))
-           .where((F.col("pos") + F.col("neg")) > 0))
-    cum = running_totals(per, groups, "threshold", ["pos", "neg"], descending=True,
-                         buckets=buckets)
-    return cum.select(*groups, "threshold", "pos", "neg",
-                      F.col("cum_pos").alias("tp"), F.col("cum_neg").alias("fp"),
-                      (F.col("total_pos") - F.col("cum_pos")).alias("fn"),
-                      (F.col("total_neg") - F.col("cum_neg")).alias("tn"),
-                      F.col("total_pos").alias("P"), F.col("total_neg").alias("N"))
+    per = score_groups(scored.where(F.col(label_col).isin(0, 1)), score_col, label_col,
+                       groups, decimals)
+    per = materialize(per.where((F.col("pos") + F.col("neg")) > 0)
+                      .select(*groups, "threshold", "pos", "neg"))
+    return counts_at_thresholds(per, groups, buckets)
+
+
+def quality_counts(scored: DataFrame, decimals: int | None = 9,
+                   prediction_col: str = "prediction") -> tuple[DataFrame, DataFrame]:
+    """Confusion counts and exact ROC area of a scored table from one pass over it.
+
+    Returns ``(counts, area)``: one row ``tp, tn, fp, fn, total`` and one row
+    ``auc, positives, negatives``. The rows are aggregated once per distinct
+    (score, prediction); that small table is checkpointed and both reports are
+    derived from it.
+    """
+    per = materialize(score_groups(scored, decimals=decimals, extra_keys=[prediction_col]))
+    p = F.col(prediction_col)
+
+    def total(cond, col):
+        return F.coalesce(F.sum(F.when(cond, F.col(col))), F.lit(0)).cast("bigint")
+
+    counts = per.agg(total(p == 1, "n1").alias("tp"), total(p == 0, "n0").alias("tn"),
+                     total(p == 1, "n0").alias("fp"), total(p == 0, "n1").alias("fn"),
+                     total(F.lit(True), "rows").alias("total"))
+    thresholds = (per.groupBy("threshold").agg(F.sum("pos").alias("pos"),
+                                               F.sum("neg").alias("neg"))
+                  .where((F.col("pos") + F.col("neg")) > 0))
+    return counts, auc_from_counts(counts_at_thresholds(thresholds))
 
 
 def _group_totals(table: DataFrame, groups: list[str]) -> DataFrame:

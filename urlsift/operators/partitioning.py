@@ -1,9 +1,11 @@
-"""Making sure small inputs still use every core."""
+"""Partition counts and lineage: using every core, computing shared inputs once."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from urlsift.session import checkpoint_root
+
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Round-robin ``df`` over ``min_partitions`` partitions when it has fewer.
@@ -17,3 +19,14 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage, in the shared checkpoint folder.
+
+    For small aggregated tables that several later steps read: each reader
+    then scans the checkpoint instead of recomputing the whole plan, and a
+    lost executor costs a re-read, not a recomputation.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

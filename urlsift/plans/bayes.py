@@ -41,9 +41,9 @@ def bayes_run(spark: SparkSession, tables_dir: str) -> BayesRun:
 
 def quality_row(scored: DataFrame, decimals: int = 9) -> DataFrame:
     """One row: confusion counts, metrics and exact ROC area of a scored table."""
-    counts = ev.with_metrics(ev.confusion_counts(scored))
-    area = ev.auc(scored, decimals=decimals).select("auc")
-    return merge_single_rows([counts, area], ev.COUNT_COLUMNS + ev.METRIC_COLUMNS + ["auc"])
+    counts, area = ev.quality_counts(scored, decimals)
+    return merge_single_rows([ev.with_metrics(counts), area.select("auc")],
+                             ev.COUNT_COLUMNS + ev.METRIC_COLUMNS + ["auc"])
 
 
 # ------------------------------------------------------------------ reports

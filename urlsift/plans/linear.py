@@ -157,10 +157,15 @@ def svm_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def svm_quality_row(scored: DataFrame) -> DataFrame:
-    counts = ev.with_metrics(ev.confusion_counts(scored))
-    area = ev.auc(scored).select("auc")
-    err = ev.rmse(scored)
-    return merge_single_rows([counts, area, err],
+    """One row: confusion counts, metrics, ROC area and RMSE of 0/1 predictions.
+
+    The RMSE of a 0/1 prediction is the square root of the error rate, so it
+    comes from the same counts.
+    """
+    counts, area = ev.quality_counts(scored)
+    err = F.sqrt(F.try_divide((F.col("fp") + F.col("fn")).cast("double"), F.col("total")))
+    return merge_single_rows([ev.with_metrics(counts).withColumn("rmse", err),
+                              area.select("auc")],
                              ev.COUNT_COLUMNS + ev.METRIC_COLUMNS + ["auc", "rmse"])
 
 

@@ -36,18 +36,21 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
-    Read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint directory). Jobs that write intermediate tables, stream
-    checkpoints or fitted models put them under this folder, so that every
-    executor sees them and they outlive a lost executor.
+    Read from the session (the context's checkpoint directory or
+    ``spark.checkpoint.dir``). Where neither is set, a folder under the
+    session's warehouse directory -- the cluster's shared table storage -- is
+    registered as the checkpoint directory. Jobs that write intermediate
+    tables, stream checkpoints or fitted models put them under this folder,
+    so every executor sees them and they outlive a lost executor.
     """
-    path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "no shared checkpoint folder: set spark.checkpoint.dir "
-            "(or SparkContext.setCheckpointDir) to a folder all executors can reach")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(f"{warehouse}/_checkpoints")
+        path = sc.getCheckpointDir()
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 

@@ -30,9 +30,8 @@ class BayesRun:
 
 
 def fit_bayes(fitted: Featurized) -> BayesRun:
-    train = fitted.prepared.train
     fitted.require_both_classes()
-    return BayesRun(fitted, models.fit_naive_bayes(fitted.vectors(train)))
+    return BayesRun(fitted, models.fit_naive_bayes(fitted.train_vectors))
 
 
 def bayes_run(spark: SparkSession, tables_dir: str) -> BayesRun:

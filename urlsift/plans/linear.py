@@ -33,15 +33,13 @@ class LinearRun:
 
 
 def fit_lr(fitted: Featurized, **params) -> LinearRun:
-    train = fitted.prepared.train
     fitted.require_both_classes()
-    return LinearRun(fitted, models.fit_logistic_regression(fitted.vectors(train), **params))
+    return LinearRun(fitted, models.fit_logistic_regression(fitted.fit_input(), **params))
 
 
 def fit_svm(fitted: Featurized, **params) -> LinearRun:
-    train = fitted.prepared.train
     fitted.require_both_classes()
-    return LinearRun(fitted, models.fit_linear_svm(fitted.vectors(train), **params))
+    return LinearRun(fitted, models.fit_linear_svm(fitted.fit_input(), **params))
 
 
 def lr_run(spark: SparkSession, tables_dir: str) -> LinearRun:

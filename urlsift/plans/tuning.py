@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from urlsift.operators import evaluation as ev
 from urlsift.operators import models
+from urlsift.operators.partitioning import size_for_iterations
 from urlsift.operators.sampling import assign_folds
 from urlsift.plans.bayes import SCORED_KEEP, fit_bayes, quality_row
 from urlsift.plans.linear import LinearRun, fit_lr, fit_svm, svm_quality_row
@@ -72,11 +73,10 @@ def grid_search(fitted: Featurized, settings=None, num_folds: int = NUM_FOLDS,
     fitted.require_both_classes()
     train = assign_folds(fitted.prepared.train, num_folds)
     vectors = fitted.vectors(train).select("row_id", "label", "fold", "features")
-    # ``parallelism`` fits run at once; giving each a 1/parallelism share of the
-    # partitions keeps the tasks in flight at the input's partition count
-    # instead of multiplying tiny tasks (a narrow coalesce, no shuffle).
-    parts = vectors.rdd.getNumPartitions()
-    vectors = vectors.coalesce(max(1, parts // parallelism)).persist(
+    # ``parallelism`` fits run at once: each gets partitions sized for its data
+    # and at most a 1/parallelism share of the current ones, so the tasks in
+    # flight stay near the input's partition count (a narrow coalesce).
+    vectors = size_for_iterations(vectors, fitted.train_rows, share=parallelism).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
         tasks = [(r, a, f) for f in range(num_folds) for r, a in settings]

@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on. Adaptive execution re-plans joins and shuffle
 # partition counts at run time (including skew splitting), ANSI mode makes bad
-# casts fail loudly, and UTC keeps timestamps stable across machines.
+# casts fail loudly, UTC keeps timestamps stable across machines, and
+# checkpoint files are removed once nothing references them.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -16,6 +17,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -83,11 +83,20 @@ def test_odd_lines(spark):
 
 
 def test_file_round_trip(spark, data_root, tmp_path):
-    """Feed lines written as files and read back give the same numbered lines."""
-    lines = feed_lines(spark, f"{data_root}/sf0.001")
+    """Feed lines written as files and read back, in many splits per file, are unchanged."""
+    lines = feed_lines(spark, f"{data_root}/sf0.01")
     target = str(tmp_path / "feeds")
     (lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
      .select("file_name", "line").write.partitionBy("file_name").text(target))
-    files = (spark.read.schema("value string, file_name string").text(target, wholetext=True))
-    back = feed_csv.files_to_lines(files.select("file_name", "value"))
-    assert sorted(back.collect()) == sorted(lines.collect())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        back = feed_csv.read_feed_files(spark, target, name_from_folder=True)
+        assert back.rdd.getNumPartitions() > 16
+        got = sorted(back.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == sorted(lines.collect())
+    files = spark.read.schema("value string, file_name string").text(target, wholetext=True)
+    whole = feed_csv.files_to_lines(files.select("file_name", "value"))
+    assert sorted(whole.collect()) == got

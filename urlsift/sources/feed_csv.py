@@ -19,7 +19,7 @@ field is NULL. A line starting with ``#`` is data, not a comment.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Split at commas followed by an even number of double quotes, i.e. commas
@@ -101,16 +101,48 @@ def raw_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
                     F.try_element_at(fields, F.lit(2)).alias("_c1")))
 
 
-def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read delivered CSV files as ``(file_name, line_no, line)`` with a declared schema.
+def read_feed_files(spark: SparkSession, path: str, name_from_folder: bool = False
+                    ) -> DataFrame:
+    """Read delivered CSV files as ``(file_name, line_no, line)``, splitting large files.
 
-    Each file is read whole (``wholetext``), so line numbers are exact; a
-    feed delivery is one file of bounded size, the unit a CSV reader could
-    not split anyway once quoted fields may hold line breaks.
+    Lines are read in parallel file splits (only ``\n`` ends a line, so a
+    trailing carriage return stays for the parser to remove). A split's rows
+    come out in file order with increasing ids, so a line's number is the
+    number of lines in earlier splits of the same file plus its place in its
+    own split. Those per-split counts form a table of one row per split --
+    bounded by file size over split size -- whose running sums per file are
+    joined back; no file is ever read by a single task. The file name is the
+    file's own, or with ``name_from_folder`` the value of the
+    ``file_name=<name>`` folder holding it.
     """
-    files = (spark.read.schema("value string").text(path, wholetext=True)
-             .select(F.col("_metadata.file_name").alias("file_name"), "value"))
-    return files_to_lines(files)
+    schema = "value string, file_name string" if name_from_folder else "value string"
+    name = F.col("file_name") if name_from_folder else F.col("_metadata.file_name")
+    raw = (spark.read.schema(schema).option("lineSep", "\n").text(path)
+           .select(F.col("_metadata.file_path").alias("file_path"),
+                   name.alias("file_name"),
+                   F.col("_metadata.file_block_start").alias("block_start"),
+                   F.monotonically_increasing_id().alias("seq"),
+                   F.col("value").alias("line")))
+    return number_lines(raw)
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Line numbers from ``(file_path, file_name, block_start, seq, line)`` rows.
+
+    ``seq`` increases in file order within each split (``block_start``).
+    """
+    splits = raw.groupBy("file_path", "block_start").agg(
+        F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("lines"))
+    earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = splits.select("file_path", "block_start", "first_seq",
+                            F.coalesce(F.sum("lines").over(earlier), F.lit(0))
+                            .alias("lines_before"))
+    numbered = raw.join(offsets, ["file_path", "block_start"], "inner")
+    return numbered.select(
+        "file_name",
+        (F.col("lines_before") + (F.col("seq") - F.col("first_seq")) + 1).alias("line_no"),
+        "line")
 
 
 def files_to_lines(files: DataFrame, file_col: str = "file_name", text_col: str = "value"

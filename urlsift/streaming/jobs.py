@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from urlsift.operators import evaluation as ev
+from urlsift.operators.partitioning import materialize
 from urlsift.plans.detectors import report_labels
 from urlsift.plans.scoring import SavedScorer
 from urlsift.sources import feed_csv
@@ -90,12 +91,15 @@ def start_detector_confusion(stream: DataFrame, labelled: DataFrame, sink: str,
                              checkpoint: str, once: bool = True) -> StreamingQuery:
     """Running confusion counts per detector of a score-log stream.
 
-    ``labelled`` is the static labelled table; each micro-batch joins its
-    score rows to the reports' 0/1 labels (a stream-static join).
+    ``labelled`` is the static labelled table. Its one-label-per-report
+    aggregate is computed once when the query starts and checkpointed, and
+    each micro-batch joins its score rows to that snapshot (a stream-static
+    join) instead of aggregating the labelled table again.
     """
+    labels = materialize(report_labels(labelled))
     calls = (stream.where(F.col("prediction").isNotNull())
              .select("row_id", "detector", "prediction")
-             .join(report_labels(labelled), "row_id", "inner"))
+             .join(labels, "row_id", "inner"))
     counts = ev.confusion_counts(calls, group_cols=["detector"])
     return _start(counts, checkpoint, once, "update",
                   batch_writer=_append_batch_updates(sink))

@@ -62,3 +62,17 @@ def test_roc_laws(spark, data_root):
     for r in rows:
         lowest[r.detector] = r
     assert all(r.fpr == 1.0 and r.tpr == 1.0 for r in lowest.values())
+
+
+def test_model_comparison_rows_equal_single_reports(spark, data_root):
+    from urlsift.plans import linear, tuning
+    tables = f"{data_root}/sf0.01"
+    rows = {r.model: r for r in tuning.model_comparison_report(spark, tables).collect()}
+    assert set(rows) == {"logistic_regression", "tuned_logistic_regression", "naive_bayes",
+                         "linear_svm"}
+    for model, report in [("naive_bayes", bayes.nb_holdout_report),
+                          ("logistic_regression", linear.lr_holdout_report)]:
+        single = report(spark, tables).first().asDict()
+        ok, message = same_bag([tuple(single.values())],
+                               [tuple(rows[model][c] for c in single)], rel=1e-9)
+        assert ok, f"{model}: {message}"

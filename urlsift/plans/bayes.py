@@ -26,7 +26,7 @@ class BayesRun:
 
     @property
     def test_scores(self) -> DataFrame:
-        return self.scores(self.fitted.prepared.test)
+        return models.score_rows(self.model, self.fitted.test_vectors, SCORED_KEEP)
 
 
 def fit_bayes(fitted: Featurized) -> BayesRun:

@@ -25,11 +25,11 @@ class LinearRun:
 
     @property
     def test_scores(self) -> DataFrame:
-        return self.scores(self.fitted.prepared.test)
+        return models.score_rows(self.model, self.fitted.test_vectors, SCORED_KEEP)
 
     @property
     def train_scores(self) -> DataFrame:
-        return self.scores(self.fitted.prepared.train)
+        return models.score_rows(self.model, self.fitted.train_vectors, SCORED_KEEP)
 
 
 def fit_lr(fitted: Featurized, **params) -> LinearRun:

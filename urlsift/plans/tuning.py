@@ -21,7 +21,7 @@ from urlsift.operators import evaluation as ev
 from urlsift.operators import models
 from urlsift.operators.partitioning import size_for_iterations
 from urlsift.operators.sampling import assign_folds
-from urlsift.plans.bayes import SCORED_KEEP, fit_bayes, quality_row
+from urlsift.plans.bayes import fit_bayes, quality_row
 from urlsift.plans.linear import LinearRun, fit_lr, fit_svm, svm_quality_row
 from urlsift.plans.workflow import Featurized, featurize_tables
 
@@ -71,8 +71,8 @@ def grid_search(fitted: Featurized, settings=None, num_folds: int = NUM_FOLDS,
     settings = settings or grid()
     parallelism = parallelism or default_parallelism(spark)
     fitted.require_both_classes()
-    train = assign_folds(fitted.prepared.train, num_folds)
-    vectors = fitted.vectors(train).select("row_id", "label", "fold", "features")
+    vectors = assign_folds(fitted.train_vectors, num_folds).select("row_id", "label", "fold",
+                                                                   "features")
     # ``parallelism`` fits run at once: each gets partitions sized for its data
     # and at most a 1/parallelism share of the current ones, so the tasks in
     # flight stay near the input's partition count (a narrow coalesce).
@@ -150,16 +150,22 @@ def cv_tuned_lr_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_comparison_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One test-quality row per model -- LR, tuned LR, NB and SVM -- on the same rows."""
-    fitted = featurize_tables(spark, tables_dir)
-    lr = fit_lr(fitted)
-    (r, a, _), tuned = refit_best(grid_search(fitted))
-    nb = fit_bayes(fitted)
-    svm = fit_svm(fitted)
-    rows = [quality_row(lr.test_scores).withColumn("model", F.lit("logistic_regression")),
-            quality_row(tuned.test_scores).withColumn("model", F.lit("tuned_logistic_regression")),
-            quality_row(models.score_rows(nb.model, fitted.test_vectors, SCORED_KEEP))
-            .withColumn("model", F.lit("naive_bayes")),
-            svm_quality_row(svm.test_scores).drop("rmse").withColumn("model", F.lit("linear_svm"))]
+    fitted = featurize_tables(spark, tables_dir).persist_vectors()
+    try:
+        lr = fit_lr(fitted)
+        (r, a, _), tuned = refit_best(grid_search(fitted))
+        nb = fit_bayes(fitted)
+        svm = fit_svm(fitted)
+        # Each quality table checkpoints its per-score aggregate while the
+        # vectors are still persisted; afterwards they are released.
+        rows = [quality_row(lr.test_scores).withColumn("model", F.lit("logistic_regression")),
+                quality_row(tuned.test_scores)
+                .withColumn("model", F.lit("tuned_logistic_regression")),
+                quality_row(nb.test_scores).withColumn("model", F.lit("naive_bayes")),
+                svm_quality_row(svm.test_scores).drop("rmse")
+                .withColumn("model", F.lit("linear_svm"))]
+    finally:
+        fitted.release()
     out = rows[0]
     for other in rows[1:]:
         out = out.unionByName(other)

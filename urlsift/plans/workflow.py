@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,12 +62,14 @@ class Featurized:
     """A prepared table with features fitted on its training rows (or on all rows).
 
     ``train_classes`` holds the training rows' (benign, malicious) counts,
-    taken in the same pass that counts the rows the features are fitted on.
+    taken in the same pass that counts the rows the features are fitted on;
+    ``cached`` is set while the rows' vectors are persisted for several fits.
     """
 
     prepared: Prepared
     features: feat.FeatureModel
     train_classes: tuple[int, int] = (0, 0)
+    cached: DataFrame | None = None
 
     def require_both_classes(self) -> None:
         benign, malicious = self.train_classes
@@ -77,9 +80,27 @@ class Featurized:
     def vectors(self, df: DataFrame) -> DataFrame:
         return self.features.vectors(df)
 
+    def persist_vectors(self) -> "Featurized":
+        """Keep every rebalanced row's vector (memory, then disk) for several fits.
+
+        Lost blocks are recomputed from lineage. Release with ``release``.
+        """
+        self.cached = self.vectors(self.prepared.rebalanced).persist(StorageLevel.MEMORY_AND_DISK)
+        return self
+
+    def release(self) -> None:
+        if self.cached is not None:
+            self.cached.unpersist()
+            self.cached = None
+
+    def _split_vectors(self, side: str) -> DataFrame:
+        if self.cached is not None:
+            return self.cached.where(F.col("split") == side)
+        return self.vectors(self.prepared.train if side == "train" else self.prepared.test)
+
     @property
     def train_vectors(self) -> DataFrame:
-        return self.vectors(self.prepared.train)
+        return self._split_vectors("train")
 
     @property
     def train_rows(self) -> int:
@@ -91,7 +112,7 @@ class Featurized:
 
     @property
     def test_vectors(self) -> DataFrame:
-        return self.vectors(self.prepared.test)
+        return self._split_vectors("test")
 
 
 def featurize(prepared: Prepared, fit_on: str = "train",

@@ -77,3 +77,39 @@ def test_repeated_holdout_round_zero_is_the_holdout(spark, data_root):
     assert math.isclose(rounds[0].f1, single.f1, rel_tol=1e-9)
     assert math.isclose(rounds[None].auc, (rounds[0].auc + rounds[1].auc) / 2, rel_tol=1e-12)
     assert rounds[0].train_rows + rounds[0].test_rows == rounds[1].train_rows + rounds[1].test_rows
+
+
+def test_source_quality(spark, data_root):
+    tables = f"{data_root}/odd"
+    rows = labelled_urls(spark, tables).collect()
+    by_source = defaultdict(lambda: [0, 0, 0])
+    counts = defaultdict(lambda: [0, 0])
+    for r in rows:
+        usable = r.url is not None and r.label in (0, 1)
+        s = by_source[r.source]
+        s[0] += 1
+        s[1] += 0 if usable else 1
+        s[2] += 1 if usable and r.label == 1 else 0
+        if usable:
+            counts[(r.url, r.source)][r.label] += 1
+    totals = defaultdict(lambda: [0, 0])
+    for (url, _), (n0, n1) in counts.items():
+        totals[url][0] += n0
+        totals[url][1] += n1
+    compared = defaultdict(int)
+    disagree = defaultdict(int)
+    for (url, source), (n0, n1) in counts.items():
+        o0, o1 = totals[url][0] - n0, totals[url][1] - n1
+        if o0 != o1:
+            compared[source] += n0 + n1
+            disagree[source] += n1 if o0 > o1 else n0
+    got = {r.source: r for r in audits.source_quality(spark, tables).collect()}
+    assert set(got) == set(by_source)
+    for source, (n, bad, mal) in by_source.items():
+        r = got[source]
+        assert (r.rows, r.unusable_rows, r.compared_rows) == (n, bad, compared[source])
+        assert math.isclose(r.unusable_share, bad / n)
+        if compared[source]:
+            assert math.isclose(r.disagreement, disagree[source] / compared[source])
+        else:
+            assert r.disagreement is None

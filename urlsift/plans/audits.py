@@ -41,3 +41,39 @@ def host_label_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("label") == 0).alias("benign_reports"),
         F.count_if(F.col("label") == 1).alias("malicious_reports"))
     return per_host.where((F.col("benign_reports") > 0) & (F.col("malicious_reports") > 0))
+
+
+def source_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per reporting feed: unusable share, malicious share and label disagreement.
+
+    ``disagreement`` is, over the feed's usable rows whose URL text other
+    feeds also report, the share whose label differs from the label those
+    other feeds give that URL most often (rows where the other feeds tie are
+    not counted). Rows without a feed name form the NULL feed.
+    """
+    raw = labelled_urls(spark, tables_dir)
+    usable_flag = F.coalesce(F.col("url").isNotNull() & F.col("label").isin(0, 1), F.lit(False))
+    volume = raw.groupBy("source").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(~usable_flag).alias("unusable_rows"),
+        F.count_if(usable_flag & (F.col("label") == 1)).alias("malicious_rows"))
+
+    per_url_source = usable_rows(raw).groupBy("url", "source").agg(
+        F.count_if(F.col("label") == 1).alias("n1"), F.count_if(F.col("label") == 0).alias("n0"))
+    per_url = per_url_source.groupBy("url").agg(F.sum("n1").alias("t1"), F.sum("n0").alias("t0"))
+    other1 = F.col("t1") - F.col("n1")
+    other0 = F.col("t0") - F.col("n0")
+    disagree = (F.when(other0 > other1, F.col("n1")).otherwise(F.lit(0))
+                + F.when(other1 > other0, F.col("n0")).otherwise(F.lit(0)))
+    comparable = F.when(other1 != other0, F.col("n1") + F.col("n0")).otherwise(F.lit(0))
+    conflicts = (per_url_source.join(per_url, "url", "inner")
+                 .groupBy("source").agg(F.sum(disagree).alias("disagreeing_rows"),
+                                        F.sum(comparable).alias("compared_rows")))
+    joined = volume.join(conflicts, volume["source"].eqNullSafe(conflicts["source"]), "left")
+    return (joined.select(volume["source"], "rows", "unusable_rows", "malicious_rows",
+                          "compared_rows", "disagreeing_rows")
+            .select("source", "rows", "unusable_rows",
+                    safe_ratio("unusable_rows", "rows").alias("unusable_share"),
+                    safe_ratio("malicious_rows", F.col("rows") - F.col("unusable_rows"))
+                    .alias("malicious_share"),
+                    F.coalesce("compared_rows", F.lit(0)).alias("compared_rows"),
+                    safe_ratio("disagreeing_rows", "compared_rows").alias("disagreement")))

@@ -76,3 +76,25 @@ def test_model_comparison_rows_equal_single_reports(spark, data_root):
         ok, message = same_bag([tuple(single.values())],
                                [tuple(rows[model][c] for c in single)], rel=1e-9)
         assert ok, f"{model}: {message}"
+
+
+def test_binned_curve_is_a_subset_close_to_exact(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        tables = f"{data_root}/{folder}"
+        full = {(r.detector, r.threshold): (r.fpr, r.tpr)
+                for r in detectors.detector_roc_curve(spark, tables).collect()}
+        binned = detectors.roc_curve_binned(spark, tables).collect()
+        per_detector = {}
+        for r in binned:
+            per_detector.setdefault(r.detector, []).append(r)
+            assert full[(r.detector, r.threshold)] == (r.fpr, r.tpr)
+        lowest = {}
+        for (d, t) in full:
+            if t is not None and (d not in lowest or t < lowest[d]):
+                lowest[d] = t
+        for d, rows in per_detector.items():
+            thresholds = {r.threshold for r in rows}
+            assert len(rows) <= 1001 and None in thresholds and lowest[d] in thresholds
+        exact = {r.detector: r.auc for r in detectors.detector_auc(spark, tables).collect()}
+        for r in detectors.auc_binned(spark, tables).collect():
+            assert abs(r.auc - exact[r.detector]) <= 0.002

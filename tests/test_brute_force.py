@@ -113,3 +113,28 @@ def test_source_quality(spark, data_root):
             assert math.isclose(r.disagreement, disagree[source] / compared[source])
         else:
             assert r.disagreement is None
+
+
+def test_detector_auc_by_week(spark, data_root):
+    import datetime as dt
+
+    from urlsift.plans import detectors
+    tables = f"{data_root}/odd"
+    labels = {r.row_id: r.label for r in labelled_urls(spark, tables).collect()
+              if r.label in (0, 1)}
+    groups = defaultdict(lambda: ([], []))
+    for r in detector_scores(spark, tables).collect():
+        if r.row_id in labels and r.score is not None and not math.isnan(r.score):
+            t = r.scored_at
+            week = (t - dt.timedelta(days=t.weekday())).date()
+            groups[(r.detector, week)][labels[r.row_id]].append(r.score)
+    got = {(r.detector, r.week): r for r in detectors.detector_auc_by_week(spark, tables).collect()}
+    assert set(got) == set(groups)
+    for key, (neg, pos) in groups.items():
+        r = got[key]
+        assert (r.positives, r.negatives) == (len(pos), len(neg))
+        if pos and neg:
+            wins = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg)
+            assert math.isclose(r.auc, wins / (len(pos) * len(neg)), rel_tol=1e-9)
+        else:
+            assert r.auc is None

@@ -30,7 +30,7 @@ def labelled_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score log rows joined to their report's 0/1 label; replayed rows each count."""
     labels = report_labels(labelled_urls(spark, tables_dir))
     scores = detector_scores(spark, tables_dir).select("row_id", "detector", "score",
-                                                       "prediction")
+                                                       "prediction", "scored_at")
     return scores.join(labels, "row_id", "inner")
 
 
@@ -80,6 +80,18 @@ def best_f1_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.best_f1(threshold_table(spark, tables_dir), GROUP)
 
 
+def detector_auc_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact ROC area of each detector per calendar week (Monday start) of ``scored_at``.
+
+    A detector whose weekly area falls is degrading; weeks where a detector
+    saw only one class have a NULL area.
+    """
+    scored = labelled_scores(spark, tables_dir).withColumn(
+        "week", F.to_date(F.date_trunc("week", "scored_at")))
+    keys = ["detector", "week"]
+    return ev.auc_from_counts(ev.threshold_counts(scored, group_cols=keys), keys)
+
+
 def roc_curve_binned(spark: SparkSession, tables_dir: str, max_points: int = 1000
                      ) -> DataFrame:
     """Each detector's ROC curve reduced to at most ``max_points`` thresholds."""

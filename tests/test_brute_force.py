@@ -138,3 +138,25 @@ def test_detector_auc_by_week(spark, data_root):
             assert math.isclose(r.auc, wins / (len(pos) * len(neg)), rel_tol=1e-9)
         else:
             assert r.auc is None
+
+
+def test_load_delay_profile(spark, data_root):
+    tables = f"{data_root}/odd"
+    delays = defaultdict(list)
+    for r in labelled_urls(spark, tables).collect():
+        delays[r.source].append((r.loaded_at - r.reported_at).total_seconds())
+    got = {r.source: r for r in audits.load_delay_profile(spark, tables).collect()}
+    assert set(got) == set(delays)
+    for source, values in delays.items():
+        r = got[source]
+        values.sort()
+        assert r.rows == len(values)
+        assert math.isclose(r.max_delay_s, values[-1], abs_tol=1e-6)
+        assert math.isclose(r.late_share, sum(v > 86_400 for v in values) / len(values))
+        quartiles = [r.p25_delay_s, r.median_delay_s, r.p75_delay_s, r.p99_delay_s]
+        assert quartiles == sorted(quartiles)
+        assert values[0] - 1e-6 <= r.p25_delay_s and r.p99_delay_s <= values[-1] + 1e-6
+        exact_median = values[(len(values) - 1) // 2]
+        rank = sum(v <= r.median_delay_s for v in values)
+        assert abs(rank - len(values) / 2) <= max(2, 0.001 * len(values)) or \
+            r.median_delay_s == exact_median

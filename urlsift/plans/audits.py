@@ -77,3 +77,24 @@ def source_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
                     .alias("malicious_share"),
                     F.coalesce("compared_rows", F.lit(0)).alias("compared_rows"),
                     safe_ratio("disagreeing_rows", "compared_rows").alias("disagreement")))
+
+
+def load_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per reporting feed: how late its reports reach the table.
+
+    Delay is ``loaded_at - reported_at`` in seconds (negative when the load
+    clock runs behind). Quartiles, the 99th percentile and the maximum show
+    how far back a stream's lateness allowance must reach; ``late_share`` is
+    the exact share of rows loaded more than a day after being reported.
+    Quantiles are approximate (``percentile_approx``, one sketch per feed).
+    """
+    delay = (F.unix_micros("loaded_at") - F.unix_micros("reported_at")) / F.lit(1_000_000.0)
+    rows = labelled_urls(spark, tables_dir).select("source", delay.alias("delay_s"))
+    q = F.percentile_approx("delay_s", [0.25, 0.5, 0.75, 0.99], 10_000)
+    per = rows.groupBy("source").agg(
+        F.count(F.lit(1)).alias("rows"), q.alias("q"), F.max("delay_s").alias("max_delay_s"),
+        F.count_if(F.col("delay_s") > 86_400).alias("late_rows"))
+    return per.select("source", "rows", F.col("q")[0].alias("p25_delay_s"),
+                      F.col("q")[1].alias("median_delay_s"), F.col("q")[2].alias("p75_delay_s"),
+                      F.col("q")[3].alias("p99_delay_s"), "max_delay_s",
+                      safe_ratio("late_rows", "rows").alias("late_share"))

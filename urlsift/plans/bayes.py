@@ -22,6 +22,7 @@ class BayesRun:
     model: NaiveBayesModel
 
     def scores(self, rows: DataFrame) -> DataFrame:
+        """Score any rows that carry ``tokens`` and the labelled-URL columns."""
         return models.score_rows(self.model, self.fitted.vectors(rows), SCORED_KEEP)
 
     @property

@@ -21,6 +21,7 @@ class LinearRun:
     model: object
 
     def scores(self, rows: DataFrame) -> DataFrame:
+        """Score any rows that carry ``tokens`` and the labelled-URL columns."""
         return models.score_rows(self.model, self.fitted.vectors(rows), SCORED_KEEP)
 
     @property
@@ -57,8 +58,7 @@ def _probability_threshold(table: DataFrame) -> DataFrame:
 
 def _train_threshold_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Ranked on the margin (probabilities saturate at 0 and 1), rounded to 9 places.
-    table = ev.threshold_counts(lr_run(spark, tables_dir).train_scores, decimals=9)
-    return table
+    return ev.threshold_counts(lr_run(spark, tables_dir).train_scores, decimals=9)
 
 
 # ---------------------------------------------------------------- LR reports

@@ -2,8 +2,9 @@
 
 usable rows -> keyed rebalance -> keyed 80/20 split -> tokens -> features
 fitted on the training rows -> vectors. Each step is a lazy DataFrame; the
-only values that reach the driver are two class totals and the fitted
-vocabulary (bounded by its size parameter).
+only values that reach the driver are a handful of counts (class totals,
+fitted-row and training-class counts) and the fitted vocabulary (bounded by
+its size parameter).
 """
 
 from __future__ import annotations

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urlsift.llm import credentials, language, mixing, privacy, spans, subwords
+from urlsift.llm import credentials, language, mixing, passages, privacy, spans, subwords
 from urlsift.llm.pieces import PieceTrie
 
 
@@ -55,3 +55,9 @@ def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     count = [F.size(spans.of_kinds(F.col("spans"), kind)).cast("long").alias(f"n_{kind}") for kind in base]
     return found.select("doc_id", *count, spans.digest(spans.of_kinds(F.col("spans"), *base)).alias("base_sha256"),
                         spans.written(F.col("spans")).alias("spans"))
+
+
+def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without its words in passages that occur elsewhere."""
+    stripped = passages.strip_repeated(_table(spark, tables_dir, "documents"), "doc_id", "text")
+    return stripped.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urlsift.llm import credentials, language, mixing, passages, privacy, spans, subwords
+from urlsift.llm import credentials, language, mixing, near_copies, near_vectors, passages, privacy, spans, subwords
 from urlsift.llm.pieces import PieceTrie
 
 
@@ -61,3 +61,16 @@ def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without its words in passages that occur elsewhere."""
     stripped = passages.strip_repeated(_table(spark, tables_dir, "documents"), "doc_id", "text")
     return stripped.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_copy_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate class of every document, named by its smallest doc_id."""
+    found = near_copies.near_copies(_table(spark, tables_dir, "documents"), "doc_id", "text")
+    return found.select("doc_id", F.col("class").alias("class_id"), (F.col("doc_id") == F.col("class")).alias("kept"))
+
+
+def near_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and connected components among embeddings with a cosine of 0.95 or more."""
+    found = near_vectors.near_vectors(_table(spark, tables_dir, "embeddings"), "vec_id", "embedding")
+    return found.select("vec_id", F.col("links").alias("n_links"), F.col("component").alias("component_id"),
+                        (F.col("vec_id") == F.col("component")).alias("kept"))

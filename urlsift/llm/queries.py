@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urlsift.llm import credentials, language, mixing, near_copies, near_vectors, passages, privacy, spans, subwords
+from urlsift.llm import credentials, language, main_text, mixing, near_copies, near_vectors, passages, privacy, spans, subwords
 from urlsift.llm.pieces import PieceTrie
 
 
@@ -74,3 +74,11 @@ def near_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = near_vectors.near_vectors(_table(spark, tables_dir, "embeddings"), "vec_id", "embedding")
     return found.select("vec_id", F.col("links").alias("n_links"), F.col("component").alias("component_id"),
                         (F.col("vec_id") == F.col("component")).alias("kept"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = _table(spark, tables_dir, "pages")
+    model = main_text.fit(pages)
+    return (pages.select("page_id", "url", main_text.main_text_column("html", model).alias("text"))
+            .withColumn("n_chars", F.length("text").cast("long")))

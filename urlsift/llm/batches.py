@@ -9,10 +9,19 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 8_000_000
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python in batches of bounded size, however long the texts are.
+
+    By default only the number of rows is bounded. The setting stays with the session.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", SLICE_BYTES)
+
+
 def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Cut a column of texts or lists into runs of rows of about ``most`` bytes or elements, one row at least."""
     measure = pc.list_value_length if pa.types.is_list(texts.type) else pc.binary_length

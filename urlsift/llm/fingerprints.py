@@ -18,8 +18,9 @@ from __future__ import annotations
 
 import base64
 import re
-import struct
+from array import array
 from collections import Counter
+from functools import lru_cache
 from hashlib import blake2b
 
 import pyarrow as pa
@@ -27,21 +28,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PARAGRAPH = re.compile(r"[^\n.!?]{0,100}[.!?]*\n?")
-ROWS = 3
 SMALLEST = 4           # cells in a row
-CELL = struct.Struct("<iQQ")
 WORD = (1 << 64) - 1
 
-Cell = tuple[int, int, int]    # how many digests, their XOR, and the XOR of their checks
+#: Three rows of cells: how many digests each cell holds, and their XOR with their checks beside them.
+Table = tuple[list[int], list[int]]
 
 
-def _check(digest: int) -> int:
-    return (digest * 0x9E3779B97F4A7C15 ^ digest >> 29) & WORD
+def _checked(digest: int) -> int:
+    return digest << 64 | (digest * 0x9E3779B97F4A7C15 ^ digest >> 29) & WORD
 
 
-def _places(digest: int, width: int) -> tuple[int, ...]:
+def _places(digest: int, width: int) -> tuple[int, int, int]:
     """The cell in each row; halving the width keeps the low bits of the place."""
-    return tuple(row * width + ((digest * (2 * row + 1)) >> 7 * row & width - 1) for row in range(ROWS))
+    low = width - 1
+    return digest & low, width + (digest >> 21 & low), 2 * width + (digest >> 42 & low)
 
 
 def digests(text: str | None) -> list[int]:
@@ -50,47 +51,50 @@ def digests(text: str | None) -> list[int]:
     found = []
     for paragraph in PARAGRAPH.findall(text or ""):
         if paragraph := paragraph.strip():
-            seen[paragraph] += 1
-            found.append(int.from_bytes(blake2b(f"{seen[paragraph]}:{paragraph}".encode(), digest_size=8).digest(), "little"))
+            seen[paragraph] = nth = seen[paragraph] + 1
+            found.append(int.from_bytes(blake2b(f"{nth}:{paragraph}".encode(), digest_size=8).digest(), "little"))
     return found
 
 
-def table(numbers: list[int], width: int) -> list[Cell]:
-    cells = [(0, 0, 0)] * (ROWS * width)
+def table(numbers: list[int], width: int) -> Table:
+    counts, sums = [0] * (3 * width), [0] * (3 * width)
     for number in numbers:
-        check = _check(number)
+        checked = _checked(number)
         for at in _places(number, width):
-            count, total, checks = cells[at]
-            cells[at] = count + 1, total ^ number, checks ^ check
-    return cells
+            counts[at] += 1
+            sums[at] ^= checked
+    return counts, sums
 
 
-def peel(cells: list[Cell]) -> tuple[set[int], set[int]] | None:
+def peel(cells: Table) -> tuple[set[int], set[int]] | None:
     """Digests that were added, and those that were subtracted; None if some cannot be told apart."""
-    cells, width = list(cells), len(cells) // ROWS
+    counts, sums = list(cells[0]), list(cells[1])
+    width = len(counts) // 3
     added, removed = set(), set()
-    waiting = list(range(len(cells)))
+    waiting = [at for at, count in enumerate(counts) if count in (1, -1)]
     while waiting:
-        count, number, check = cells[waiting.pop()]
-        if count not in (1, -1) or check != _check(number):
+        at = waiting.pop()
+        count, checked = counts[at], sums[at]
+        number = checked >> 64
+        if count not in (1, -1) or checked != _checked(number):
             continue
         (added if count == 1 else removed).add(number)
         for at in _places(number, width):
-            cells[at] = cells[at][0] - count, cells[at][1] ^ number, cells[at][2] ^ check
-            waiting.append(at)
-    return (added, removed) if all(cell == (0, 0, 0) for cell in cells) else None
+            counts[at] -= count
+            sums[at] ^= checked
+            if counts[at] in (1, -1):
+                waiting.append(at)
+    return None if any(sums) or any(counts) else (added, removed)
 
 
-def fold(cells: list[Cell], width: int) -> list[Cell]:
+def fold(cells: Table, width: int) -> Table:
     """The same content in rows of a smaller width."""
-    while len(cells) > ROWS * width:
-        half = len(cells) // ROWS // 2
-        cells = [tuple_sum(cells[2 * row * half + i], cells[(2 * row + 1) * half + i]) for row in range(ROWS) for i in range(half)]
-    return cells
-
-
-def tuple_sum(a: Cell, b: Cell) -> Cell:
-    return a[0] + b[0], a[1] ^ b[1], a[2] ^ b[2]
+    counts, sums = cells
+    while len(counts) > 3 * width:
+        half = len(counts) // 6
+        pairs = [(2 * row * half + i, (2 * row + 1) * half + i) for row in range(3) for i in range(half)]
+        counts, sums = [counts[a] + counts[b] for a, b in pairs], [sums[a] ^ sums[b] for a, b in pairs]
+    return counts, sums
 
 
 def fingerprint(text: str | None) -> str:
@@ -100,17 +104,23 @@ def fingerprint(text: str | None) -> str:
         width *= 2
     while peel(cells := table(numbers, width)) is None:
         width *= 2
-    return base64.b64encode(b"".join(CELL.pack(*cell) for cell in cells)).decode()
+    return base64.b64encode(array("i", cells[0]).tobytes() + b"".join([x.to_bytes(16, "little") for x in cells[1]])).decode()
+
+
+def _read(written: str) -> Table:
+    raw = base64.b64decode(written)
+    size = len(raw) // 20
+    return array("i", raw[:4 * size]).tolist(), [int.from_bytes(raw[at:at + 16], "little") for at in range(4 * size, len(raw), 16)]
 
 
 def difference(one: str, other: str) -> tuple[int, set[int], set[int]]:
     """How many paragraphs the first version has, and the digests that only the first and only the second have."""
-    first, second = (list(CELL.iter_unpack(base64.b64decode(x))) for x in (one, other))
-    size = sum(cell[0] for cell in first[:len(first) // ROWS])
-    width, most = SMALLEST, min(len(first), len(second)) // ROWS
+    first, second = _read(one), _read(other)
+    size = sum(first[0][:len(first[0]) // 3])
+    width, most = SMALLEST, min(len(first[0]), len(second[0])) // 3
     while width <= most:
-        pairs = zip(fold(first, width), fold(second, width))
-        if found := peel([(a[0] - b[0], a[1] ^ b[1], a[2] ^ b[2]) for a, b in pairs]):
+        a, b = fold(first, width), fold(second, width)
+        if found := peel(([x - y for x, y in zip(a[0], b[0])], [x ^ y for x, y in zip(a[1], b[1])])):
             return size, *found
         width *= 4
     mine, theirs = peel(first)[0], peel(second)[0]
@@ -133,11 +143,15 @@ def fingerprint_column(text: str | Column) -> Column:
     return build(text)
 
 
-def likeness_column(one: str | Column, other: str | Column) -> Column:
-    """How alike two columns of fingerprints are, from 0 to 1; null if either is null."""
-    @F.arrow_udf("double")
-    def compare(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array([None if a is None or b is None else likeness(a, b)
-                         for a, b in zip(left.to_pylist(), right.to_pylist())], pa.float64())
+def compare_column(text: str | Column, *versions: str | Column) -> Column:
+    """Fingerprints of a text and of other versions of it, and how alike these are to it: structs (fingerprint, near)."""
+    @F.arrow_udf("array<struct<fingerprint:string,near:double>>")
+    def compare(*columns: pa.Array) -> pa.Array:
+        recent = lru_cache(maxsize=4)(fingerprint)    # a version is often the next row's text
+        rows = []
+        for texts in zip(*columns):
+            found = [recent(text.as_py()) for text in texts]
+            rows.append([{"fingerprint": x, "near": likeness(found[0], x)} for x in found])
+        return pa.array(rows, pa.list_(pa.struct([("fingerprint", pa.string()), ("near", pa.float64())])))
 
-    return compare(one, other)
+    return compare(text, *versions)

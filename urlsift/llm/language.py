@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from urlsift.llm.batches import number_words, slices
+from urlsift.llm.batches import bound_batches, number_words, slices
 from urlsift.llm.pieces import LONGEST_WORD, PieceTrie
 
 LETTERS = re.compile(r"[^\W\d_]{1,%d}" % (LONGEST_WORD - 1))
@@ -55,6 +55,7 @@ def fit(labelled: DataFrame, trie: PieceTrie, text: str = "text", language: str
     drawn by a hash of the text. Rows without text or language are left out.
     The driver receives one row per piece and language.
     """
+    bound_batches(labelled.sparkSession)
     known = labelled.select(F.col(language).alias("lang"), F.col(text).alias("text")).dropna()
     totals = {row.lang: row["count"] for row in known.groupBy("lang").count().collect()}
     if not totals:

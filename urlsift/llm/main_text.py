@@ -30,6 +30,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from urlsift.llm.batches import bound_batches
+
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|title|noscript|template|textarea|iframe|svg|select|button)\b[^>]*(?:>.*?(?:</\1\s*>|\Z)|\Z)"
@@ -171,6 +173,7 @@ class PageModel:
 
 def fit(pages: DataFrame, html: str = "html", sample: int = 5_000) -> PageModel:
     """Count potentials on about ``sample`` pages that mark their article, drawn by a hash of the page."""
+    bound_batches(pages.sparkSession)
     marked = pages.select(F.col(html).alias("html")).where(F.col("html").rlike("(?i)<(article|main)\\b"))
     share = min(1.0, sample / max(1, marked.count()))
     drawn = marked.where(F.pmod(F.xxhash64("html"), F.lit(1 << 30)) < share * (1 << 30))

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from urlsift.llm.batches import number_words, slices
+from urlsift.llm.batches import bound_batches, number_words, slices
 from urlsift.llm.components import components
 
 SHINGLE = 5
@@ -139,6 +139,8 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 def near_copies(docs: DataFrame, key: str, text: str) -> DataFrame:
     """(key, class): texts linked by near-copies share a class, named by its smallest key."""
+    bound_batches(docs.sparkSession)
+
     @F.arrow_udf("array<long>")
     def sketches(texts: pa.Array) -> pa.Array:
         found = []

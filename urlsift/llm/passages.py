@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from urlsift.llm.batches import number_words, slices
+from urlsift.llm.batches import bound_batches, number_words, slices
 from urlsift.session import scratch_path
 
 WINDOW = 35
@@ -91,6 +91,7 @@ def _repeated_in(strings: list[str], times: list[int], window: int) -> list[list
 
 def repeated(docs: DataFrame, key: str, text: str, window: int = WINDOW, gram: int = GRAM) -> DataFrame:
     """Repeated passages by document: (key, spans), spans being lists of first word and end."""
+    bound_batches(docs.sparkSession)
     spark = docs.sparkSession
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = texts.schema["key"].dataType.simpleString()

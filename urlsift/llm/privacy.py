@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from urlsift.llm.batches import slices
+from urlsift.llm.batches import bound_batches, slices
 from urlsift.llm.spans import SPANS
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -108,6 +108,7 @@ def scan_column(text: str | Column) -> Column:
 
 def find(docs: DataFrame, key: str, text: str) -> DataFrame:
     """One row per document: its key and ``spans``, the identifiers and disclosing terms in it."""
+    bound_batches(docs.sparkSession)
     found = docs.select(F.col(key).alias("key"), scan_column(F.col(text)).alias("found")).select("key", "found.*").checkpoint()
     mentions = found.select("key", F.explode("mentions").alias("m")).select(
         "key", "m.entity", F.xxhash64(F.transform("m.context", lambda w: w["term"])).alias("place"), F.explode("m.context").alias("word"))

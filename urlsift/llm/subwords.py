@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from urlsift.llm.batches import lists, number_words, slices
+from urlsift.llm.batches import bound_batches, lists, number_words, slices
 from urlsift.llm.pieces import MARK, PieceTrie, ragged_take
 
 SPACED = re.compile(" +[^ ]*")
@@ -77,4 +77,5 @@ def decode_column(pieces: str | Column, trie: PieceTrie) -> Column:
 
 def encode(docs: DataFrame, trie: PieceTrie, text: str = "text", out: str = "pieces") -> DataFrame:
     """The rows with one more column, ``out``: the piece numbers of their text."""
+    bound_batches(docs.sparkSession)
     return docs.withColumn(out, encode_column(F.col(text), trie))

@@ -4,11 +4,12 @@ A fingerprint is an invertible Bloom lookup table of a text's paragraphs: each
 paragraph's digest is added to one cell in each of three rows. Subtracting the
 tables of two versions leaves the paragraphs that only one of them has, and
 peeling cells that hold a single digest recovers those. Tables fold: adding the
-two halves of each row gives the table of half the size. A comparison starts
-with small folds and takes larger ones while peeling fails.
+two halves of each row gives the table of half the size, so tables of different
+sizes can be subtracted.
 
-A table is built large enough to be peeled on its own, so two versions can
-always be compared. Paragraphs are lines, cut after sentence ends and after 100
+A table that cannot be peeled on its own is built anew at twice the size. Where
+two versions differ too much to peel their difference, each is peeled by itself,
+so they can always be compared. Paragraphs are lines, cut after sentence ends and after 100
 characters without one, so that a text of one line can be compared as well.
 Repeats of a paragraph are numbered. Equal texts have equal fingerprints. Null counts as the empty text, which has
 no paragraphs; two such texts are alike (1.0).
@@ -117,12 +118,10 @@ def difference(one: str, other: str) -> tuple[int, set[int], set[int]]:
     """How many paragraphs the first version has, and the digests that only the first and only the second have."""
     first, second = _read(one), _read(other)
     size = sum(first[0][:len(first[0]) // 3])
-    width, most = SMALLEST, min(len(first[0]), len(second[0])) // 3
-    while width <= most:
-        a, b = fold(first, width), fold(second, width)
-        if found := peel(([x - y for x, y in zip(a[0], b[0])], [x ^ y for x, y in zip(a[1], b[1])])):
-            return size, *found
-        width *= 4
+    width = min(len(first[0]), len(second[0])) // 3
+    a, b = fold(first, width), fold(second, width)
+    if found := peel(([x - y for x, y in zip(a[0], b[0])], [x ^ y for x, y in zip(a[1], b[1])])):
+        return size, *found
     mine, theirs = peel(first)[0], peel(second)[0]
     return size, mine - theirs, theirs - mine
 

@@ -10,10 +10,11 @@ one less their word edit distance over the length of the longer is at least
 is computed.
 
 Equal texts are one class from the start and never paired. Within a bucket,
-each class is first compared with one other, the bucket's smallest, which is
-enough to join a group of near-copies of any size. Where classes of a bucket
-are still in different groups, those outside its largest group are compared
-with every class of the other groups there, so no link is lost.
+each class outside the largest group is compared with one member of that group,
+a different one in each band and each of ``TURNS`` turns. This joins a group of
+near-copies of any size with few comparisons. Classes that are then still
+outside are compared with every class of the other groups in their buckets, so
+no link between candidates is lost.
 
 Null and empty texts, and texts without words, have no near-copies but equal
 ones (null counts as empty). Keys must be unique; they are integers.
@@ -31,10 +32,12 @@ from pyspark.sql import functions as F
 
 from urlsift.llm.batches import bound_batches, number_words, slices
 from urlsift.llm.components import components
+from urlsift.session import scratch_path
 
 SHINGLE = 5
 ALIKE = 0.8
 BANDS, ROWS = 24, 2
+TURNS = 2
 MOST_HASHES = 2_000_000    # held at once for one text
 MIX = np.uint64(0xBF58476D1CE4E5B9)
 
@@ -126,6 +129,13 @@ def alike(one: str, other: str, least: float = ALIKE) -> bool:
     return longer > 0 and edit_distance(a, b, int((1 - least) * longer + 1e-9)) is not None
 
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """The rows, written to the shared folder and read again."""
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose texts are alike."""
     @F.arrow_udf("boolean")
@@ -156,21 +166,30 @@ def near_copies(docs: DataFrame, key: str, text: str) -> DataFrame:
     classes = members.groupBy("digest").agg(F.min("id").alias("same")).select("digest", "same")
     members = members.join(classes, "digest").select("id", "same").checkpoint()
     # Sketches are cheaper to compute for all texts than texts are to move.
-    buckets = (texts.select("id", F.posexplode(sketches("text")).alias("band", "value"))
-               .join(members.where("id = same").select("id"), "id", "left_semi"))
-    shared = buckets.groupBy("band", "value").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    buckets = buckets.join(shared, ["band", "value"]).select("band", "value", "id", "first").checkpoint()
-    links = _verified(buckets.where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct(), texts).checkpoint()
-    groups = components(links)
-
-    grouped = (buckets.join(groups, "id", "left").select("band", "value", "id", F.coalesce("component", "id").alias("group")))
-    sizes = grouped.groupBy("band", "value", "group").agg(F.count("*").alias("n"))
-    largest = (sizes.groupBy("band", "value").agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.count("*").alias("groups"))
-               .where("groups > 1"))
-    split = grouped.join(largest, ["band", "value"])
-    others = split.where(F.col("group") != F.col("main")).select("band", "value", F.col("id").alias("a"), F.col("group").alias("group_a"))
-    rest = (others.join(split.select("band", "value", F.col("id").alias("b"), "group", "main"), ["band", "value"])
-            .where("group_a <> group and (group = main or a > b)").select("a", "b").distinct())
-    groups = components(links.union(_verified(rest, texts)))
+    sketched = _stored(texts.select("id", F.posexplode(sketches("text")).alias("band", "value")), "text-sketches")
+    buckets = sketched.join(members.where("id = same").select("id"), "id", "left_semi")
+    shared = buckets.groupBy("band", "value").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    buckets = _stored(buckets.join(shared, ["band", "value"]), "text-buckets")
+    # From here on only texts that share a bucket are read.
+    texts = _stored(texts.join(buckets.select("id").distinct(), "id", "left_semi"), "texts-in-buckets")
+    links, groups = None, None
+    for turn in range(TURNS + 1):
+        grouped = buckets.withColumn("group", F.col("id"))
+        if groups is not None:
+            grouped = buckets.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
+        heads = (grouped.groupBy("band", "value", "group").agg(F.count("*").alias("n"), F.min_by("id", F.xxhash64("id", "band", F.lit(turn))).alias("head"))
+                 .groupBy("band", "value").agg(F.max_by(F.struct("group", "head"), F.struct("n", "group")).alias("main"), F.count("*").alias("groups"))
+                 .where("groups > 1"))
+        split = grouped.join(heads, ["band", "value"])
+        others = split.where(F.col("group") != F.col("main.group"))
+        if turn < TURNS:
+            pairs = others.select(F.col("id").alias("a"), F.col("main.head").alias("b"))
+        else:
+            others = others.select("band", "value", F.col("id").alias("a"), F.col("group").alias("group_a"))
+            pairs = (others.join(split.select("band", "value", F.col("id").alias("b"), "group", F.col("main.group").alias("largest")), ["band", "value"])
+                     .where("group_a <> group and (group = largest or a > b)").select("a", "b"))
+        found = _verified(pairs.distinct(), texts).checkpoint()
+        links = found if links is None else links.union(found)
+        groups = components(links)
     return (members.join(groups.withColumnRenamed("id", "same"), "same", "left")
             .select(F.col("id").alias(key), F.coalesce("component", "same").alias("class")))

@@ -97,7 +97,8 @@ def identify_column(text: str | Column, model: LanguageModel) -> Column:
             rows = texts[start:end].to_pylist()
             words, row, place = _letter_words(rows)
             each = model.trie.log_likelihood(words, model.chances)
-            total = np.stack([np.bincount(row, each[place, k], len(rows)) for k in range(each.shape[1])], axis=1)
+            # Counts of nothing come as integers.
+            total = np.stack([np.bincount(row, each[place, k], len(rows)) for k in range(each.shape[1])], axis=1).astype(float)
             total += np.log(model.shares)
             total = np.exp(total - total.max(axis=1, keepdims=True))
             total /= total.sum(axis=1, keepdims=True)

@@ -87,3 +87,11 @@ def test_reduced_roc_keeps_ends_and_bounds_size(spark):
     exact = ev.auc_from_counts(table).first().auc
     approx = ev.trapezoid_auc(ev.reduced_roc(table, max_points=100)).first().auc
     assert abs(exact - approx) < 0.002
+
+
+def test_auc_of_billions_of_rows(spark):
+    """Four billion rows per class, given as counts: half of each at one score, half at another."""
+    half, whole = 2 * 10**9, 4 * 10**9
+    table = spark.createDataFrame([(half, half, half, whole, whole), (half, half, whole, whole, whole)],
+                                  "pos long, neg long, tp long, P long, N long")
+    assert ev.auc_from_counts(table).first().auc == 0.5

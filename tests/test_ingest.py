@@ -100,3 +100,22 @@ def test_file_round_trip(spark, data_root, tmp_path):
     files = spark.read.schema("value string, file_name string").text(target, wholetext=True)
     whole = feed_csv.files_to_lines(files.select("file_name", "value"))
     assert sorted(whole.collect()) == got
+
+
+@pytest.mark.parametrize("line, fields", [
+    ('http://a"x,1"b,0', ['http://a"x', '1"b', "0"]),
+    ('"a,b",1', ["a,b", "1"]),
+    ('"say ""hi""",0', ['say "hi"', "0"]),
+    ('"abc,1', ['"abc', "1"]),
+    ('"a\u2028b",1', ["a\u2028b", "1"]),
+    ("x,1\r\r", ["x", "1\r"]),
+    (",1", [None, "1"]),
+    ("a,", ["a", None]),
+    ('""' * 50_000 + ",1", ['"' * 49_999, "1"]),
+    ('"' * 100_001 + ",1", ['"' * 50_000, "1"]),
+])
+def test_fields_of_a_line(spark, line, fields):
+    """Expected fields are written by hand; a line may hold any number of quotes."""
+    rows = spark.createDataFrame([(line,)], "line string")
+    got = rows.select(feed_csv.csv_fields(feed_csv.without_cr(rows.line)).alias("f")).first().f
+    assert [f if f is None or len(f) < 100 else len(f) for f in got] == [f if f is None or len(f) < 100 else len(f) for f in fields]

@@ -230,7 +230,7 @@ def auc_from_counts(table: DataFrame, group_cols: list[str] = ()) -> DataFrame:
     aggs = [F.sum(term).alias("_area"), F.max("P").alias("P"), F.max("N").alias("N")]
     agg = table.groupBy(*groups).agg(*aggs)
     return agg.select(*groups, F.when((F.col("P") > 0) & (F.col("N") > 0),
-                                      F.col("_area") / (F.col("P") * F.col("N")))
+                                      F.col("_area") / F.col("P").cast("double") / F.col("N"))
                       .alias("auc"),
                       F.coalesce(F.col("P"), F.lit(0)).cast("bigint").alias("positives"),
                       F.coalesce(F.col("N"), F.lit(0)).cast("bigint").alias("negatives"))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 
 from urlsift.session import checkpoint_root
@@ -33,25 +31,3 @@ def materialize(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
-
-# Rough size of one sparse TF-IDF row (tens of non-zeros plus row overhead).
-VECTOR_ROW_BYTES = 512
-TARGET_PARTITION_BYTES = 64 << 20
-
-
-def size_for_iterations(df: DataFrame, rows: int, row_bytes: int = VECTOR_ROW_BYTES,
-                        target_bytes: int = TARGET_PARTITION_BYTES, share: int = 1
-                        ) -> DataFrame:
-    """Fewer, fuller partitions for an iterative fit over ``rows`` rows.
-
-    Every optimiser iteration is a job over all partitions, so tiny
-    partitions cost scheduling time per iteration. The count is set from the
-    data volume (``rows * row_bytes / target_bytes``) and, when ``share``
-    fits run at once, from a 1/share slice of the current partitions. It only
-    ever shrinks (a narrow coalesce, no shuffle); a large input keeps
-    thousands of partitions.
-    """
-    current = df.rdd.getNumPartitions()
-    by_size = max(1, math.ceil(rows * row_bytes / target_bytes))
-    want = max(1, min(by_size, current // max(1, share)))
-    return df.coalesce(want) if want < current else df

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from urlsift.operators import features as feat
 from urlsift.operators import sampling as smp
-from urlsift.operators.partitioning import size_for_iterations, spread
+from urlsift.operators.partitioning import spread
 from urlsift.sources.tables import labelled_urls
 
 ROW_COLUMNS = ["row_id", "url", "label", "host", "source", "reported_at", "loaded_at"]
@@ -107,9 +107,9 @@ class Featurized:
     def train_rows(self) -> int:
         return sum(self.train_classes)
 
-    def fit_input(self, share: int = 1) -> DataFrame:
-        """Training vectors partitioned for an iterative fit (see ``size_for_iterations``)."""
-        return size_for_iterations(self.train_vectors, self.train_rows, share=share)
+    def fit_input(self) -> DataFrame:
+        """Training vectors for an iterative fit, with the parallelism of the input."""
+        return self.train_vectors
 
     @property
     def test_vectors(self) -> DataFrame:

@@ -22,29 +22,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Split at commas followed by an even number of double quotes, i.e. commas
-# outside quoted fields.
-FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-INTEGER_TEXT = "^-?[0-9]+$"
+# A field after its comma: wrapped in quotes up to the next comma or the end, or else whatever holds no comma.
+# Possessive quantifiers keep the search linear and its stack flat, however many quotes a line has.
+FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
+INTEGER_TEXT = r"^-?[0-9]+\z"
 OUTCOMES = ["header", "blank", "accepted", "corrupt", "null_url", "null_label", "bad_label"]
 REJECT_REASONS = ["corrupt", "null_url", "null_label", "bad_label"]
 
 
 def without_cr(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.when(F.endswith(line, F.lit("\r")), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def _unquote(field: Column) -> Column:
-    quoted = field.rlike('^".*"$') & (F.length(field) >= 2)
-    body = F.regexp_replace(F.regexp_extract(field, '^"(.*)"$', 1), '""', '"')
+    quoted = F.startswith(field, F.lit('"')) & F.endswith(field, F.lit('"')) & (F.length(field) >= 2)
+    body = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     value = F.when(quoted, body).otherwise(field)
     return F.when(value == "", F.lit(None).cast("string")).otherwise(value)
 
 
 def csv_fields(text: Column) -> Column:
     """The fields of one CSV line, quotes removed, empty fields NULL."""
-    return F.transform(F.split(text, FIELD_SEPARATOR, -1), _unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD), F.lit(1)), _unquote)
 
 
 def classify_lines(lines: DataFrame, line_col: str = "line", line_no_col: str = "line_no"

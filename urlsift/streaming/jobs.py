@@ -47,7 +47,7 @@ def _append_batch_updates(sink: str):
     per key, the row of the highest batch id (``latest_counts``).
     """
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(epoch_id).cast("bigint")).coalesce(1) \
+        batch.withColumn("batch_id", F.lit(epoch_id).cast("bigint")).repartition(1) \
             .write.mode("append").parquet(sink)
     return write
 

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from urlsift.llm.batches import bound_batches, number_words, slices
 from urlsift.llm.components import components
-from urlsift.session import scratch_path
+from urlsift.llm.storage import stored
 
 SHINGLE = 5
 ALIKE = 0.8
@@ -129,13 +129,6 @@ def alike(one: str, other: str, least: float = ALIKE) -> bool:
     return longer > 0 and edit_distance(a, b, int((1 - least) * longer + 1e-9)) is not None
 
 
-def _stored(rows: DataFrame, name: str) -> DataFrame:
-    """The rows, written to the shared folder and read again."""
-    path = scratch_path(rows.sparkSession, name)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
-
-
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose texts are alike."""
     @F.arrow_udf("boolean")
@@ -166,12 +159,12 @@ def near_copies(docs: DataFrame, key: str, text: str) -> DataFrame:
     classes = members.groupBy("digest").agg(F.min("id").alias("same")).select("digest", "same")
     members = members.join(classes, "digest").select("id", "same").checkpoint()
     # Sketches are cheaper to compute for all texts than texts are to move.
-    sketched = _stored(texts.select("id", F.posexplode(sketches("text")).alias("band", "value")), "text-sketches")
+    sketched = stored(texts.select("id", F.posexplode(sketches("text")).alias("band", "value")), "text-sketches")
     buckets = sketched.join(members.where("id = same").select("id"), "id", "left_semi")
     shared = buckets.groupBy("band", "value").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    buckets = _stored(buckets.join(shared, ["band", "value"]), "text-buckets")
+    buckets = stored(buckets.join(shared, ["band", "value"]), "text-buckets")
     # From here on only texts that share a bucket are read.
-    texts = _stored(texts.join(buckets.select("id").distinct(), "id", "left_semi"), "texts-in-buckets")
+    texts = stored(texts.join(buckets.select("id").distinct(), "id", "left_semi"), "texts-in-buckets")
     links, groups = None, None
     for turn in range(TURNS + 1):
         grouped = buckets.withColumn("group", F.col("id"))

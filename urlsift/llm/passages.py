@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from urlsift.llm.batches import bound_batches, number_words, slices
-from urlsift.session import scratch_path
+from urlsift.llm.storage import stored
 
 WINDOW = 35
 GRAM = 8
@@ -92,7 +92,6 @@ def _repeated_in(strings: list[str], times: list[int], window: int) -> list[list
 def repeated(docs: DataFrame, key: str, text: str, window: int = WINDOW, gram: int = GRAM) -> DataFrame:
     """Repeated passages by document: (key, spans), spans being lists of first word and end."""
     bound_batches(docs.sparkSession)
-    spark = docs.sparkSession
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = texts.schema["key"].dataType.simpleString()
 
@@ -142,26 +141,24 @@ def repeated(docs: DataFrame, key: str, text: str, window: int = WINDOW, gram: i
                 times.append(n)
         yield done()
 
-    path = scratch_path(spark, "passage-runs")
-    texts.mapInArrow(runs, f"key {kind}, first int, n int, minimiser long, times int").write.parquet(path)
-    found = spark.read.parquet(path)
+    found = stored(texts.mapInArrow(runs, f"key {kind}, first int, n int, minimiser long, times int"), "passage-runs")
     again = found.groupBy("minimiser").agg(F.sum("times").alias("total")).where("total > 1")
     chosen = (found.join(again, "minimiser")
               .groupBy("key").agg(F.collect_list(F.struct("first", "n", "minimiser", (F.col("total") > CROWDED).alias("crowded"))).alias("runs")))
-    path = scratch_path(spark, "packed-passages")
-    (texts.join(chosen.withColumnRenamed("key", "of"), F.col("key").eqNullSafe(F.col("of"))).select("key", "text", "runs")
-     .mapInArrow(packed, f"key {kind}, first int, bucket long, string string")
-     .select("key", "first", F.coalesce("bucket", F.xxhash64("string")).alias("bucket"), "string", F.unhex(F.md5("string")).alias("digest"))
-     .write.parquet(path))
-    strings = spark.read.parquet(path)
-    places = (strings.groupBy("bucket", "string").agg(F.count("*").alias("times"))
-              .repartition("bucket").sortWithinPartitions("bucket")
-              .mapInArrow(counted, "string string, places array<int>")
-              .select(F.unhex(F.md5("string")).alias("digest"), "places"))
+    strings = stored(
+        texts.join(chosen.withColumnRenamed("key", "of"), F.col("key").eqNullSafe(F.col("of"))).select("key", "text", "runs")
+        .mapInArrow(packed, f"key {kind}, first int, bucket long, string string")
+        .select("key", "first", F.coalesce("bucket", F.xxhash64("string")).alias("bucket"), "string", F.unhex(F.md5("string")).alias("digest")),
+        "packed-passages")
+    # Equal strings are counted, then sent to their bucket, in two steps, so that one shuffle's files go before the next.
+    distinct = stored(strings.groupBy("bucket", "string").agg(F.count("*").alias("times")), "distinct-passages")
+    places = stored(distinct.repartition("bucket").sortWithinPartitions("bucket")
+                    .mapInArrow(counted, "string string, places array<int>")
+                    .select(F.unhex(F.md5("string")).alias("digest"), "places"), "repeated-windows")
     # A string has the same windows wherever it stands, and lies in one bucket only.
     spans = F.transform("places", lambda at: F.struct((F.col("first") + at).alias("first"), (F.col("first") + at + window).alias("end")))
-    return (strings.select("key", "first", "digest").join(places, "digest")
-            .groupBy("key").agg(F.flatten(F.collect_list(spans)).alias("spans")))
+    return stored(strings.select("key", "first", "digest").join(places, "digest")
+                  .groupBy("key").agg(F.flatten(F.collect_list(spans)).alias("spans")), "repeated-passages")
 
 
 def strip_repeated(docs: DataFrame, key: str, text: str, window: int = WINDOW) -> DataFrame:

@@ -51,11 +51,6 @@ def with_tokens(df: DataFrame, text_col: str = "url", tokens_col: str = "tokens"
     return df.withColumn(tokens_col, tokenize(text_col))
 
 
-def with_runs(df: DataFrame, tokens_col: str = "tokens", runs_col: str = "runs") -> DataFrame:
-    """Adds per-row ``array<struct<token, tf>>`` term counts of ``tokens_col``."""
-    return with_token_runs(df, tokens_col, runs_col)
-
-
 def explode_runs(df: DataFrame, keep: list[str], runs_col: str = "runs") -> DataFrame:
     """One row per ``(row, distinct token)``: ``keep`` + struct ``r`` of token and tf.
 

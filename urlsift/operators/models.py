@@ -38,15 +38,6 @@ def _with_double_label(df: DataFrame, label_col: str) -> DataFrame:
     return df.withColumn(_LABEL, F.col(label_col).cast("double"))
 
 
-def require_both_classes(df: DataFrame, label_col: str = "label") -> None:
-    """Fail early, with a clear message, when training rows lack a class."""
-    row = df.agg(F.count_if(F.col(label_col) == 1).alias("p"),
-                 F.count_if(F.col(label_col) == 0).alias("n")).first()
-    if not row["p"] or not row["n"]:
-        raise ValueError(f"training rows need both classes; got {row['p']} malicious and "
-                         f"{row['n']} benign")
-
-
 # ------------------------------------------------------------------ fitting
 def fit_naive_bayes(train: DataFrame, features_col: str = "features",
                     label_col: str = "label", smoothing: float = NB_SMOOTHING

@@ -75,6 +75,42 @@ def classify_lines(lines: DataFrame, line_col: str = "line", line_no_col: str =
             .drop("__text", "__fields"))
 
 
+def classify_by_header(lines: DataFrame) -> DataFrame:
+    """Adds ``outcome``, ``url`` and ``label`` to each line, columns being found by the file's own header.
+
+    Line 1 of a file names its columns; ``url`` and ``label`` may stand in any
+    position and case, among any others. A file without line 1, or without
+    exactly one column of each name, has outcome ``bad_file`` on all its lines.
+    Lines with another number of fields than their header are ``corrupt``;
+    the other outcomes are those of ``classify_lines``.
+    """
+    def place(name: str) -> Column:
+        once = F.size(F.filter("__names", lambda n: n == name)) == 1
+        return F.when(once, F.array_position("__names", name)).cast("int")
+
+    bare = F.regexp_replace(without_cr(F.col("line")), "^\ufeff", "")
+    headers = (lines.where(F.col("line_no") == 1)
+               .select("file_name", F.transform(csv_fields(bare), F.lower).alias("__names"))
+               .select("file_name", F.size("__names").alias("__width"), place("url").alias("__url"),
+                       place("label").alias("__label")))
+    staged = (lines.join(headers, "file_name", "left").withColumn("__text", without_cr(F.col("line")))
+              .withColumn("__fields", csv_fields(F.col("__text"))))
+    url, label = F.try_element_at("__fields", F.col("__url")), F.try_element_at("__fields", F.col("__label"))
+    number = label.try_cast("decimal(38,0)")
+    outcome = (F.when(F.col("__url").isNull() | F.col("__label").isNull(), "bad_file")
+               .when(F.col("line_no") == 1, "header")
+               .when(F.col("__text") == "", "blank")
+               .when((F.size("__fields") != F.col("__width")) | (label.isNotNull() & ~label.rlike(INTEGER_TEXT)), "corrupt")
+               .when(url.isNull(), "null_url")
+               .when(label.isNull(), "null_label")
+               .when(~F.coalesce(number.isin(0, 1), F.lit(False)), "bad_label")
+               .otherwise("accepted"))
+    accepted = F.col("outcome") == "accepted"
+    return (staged.withColumn("outcome", outcome)
+            .select(*lines.columns, "outcome", F.when(accepted, url).alias("url"),
+                    F.when(accepted, number.cast("int")).alias("label")))
+
+
 def accepted_rows(classified: DataFrame) -> DataFrame:
     """Clean labelled rows: ``file_name, line_no, url, label``."""
     return classified.where(F.col("outcome") == "accepted").select(

@@ -9,6 +9,7 @@ from collections import defaultdict
 import pytest
 
 from tests.test_ingest import split_fields
+from urlsift.operators.cumulative import running_totals
 from urlsift.plans import audits, ingest, linear, preparation
 from urlsift.sources.tables import detector_scores, feed_lines, labelled_urls
 
@@ -160,3 +161,11 @@ def test_load_delay_profile(spark, data_root):
         rank = sum(v <= r.median_delay_s for v in values)
         assert abs(rank - len(values) / 2) <= max(2, 0.001 * len(values)) or \
             r.median_delay_s == exact_median
+
+
+def test_running_totals_keep_rows_without_a_group(spark):
+    rows = spark.createDataFrame([(None, 1.0, 2), (None, 3.0, 5), ("a", 2.0, 7)], "g string, s double, n long")
+    for buckets in (1, 3):
+        found = running_totals(rows, ["g"], "s", ["n"], buckets=buckets).collect()
+        assert {(r.g, r.s): (r.cum_n, r.total_n) for r in found} == {
+            (None, 1.0): (7, 7), (None, 3.0): (5, 7), ("a", 2.0): (7, 7)}

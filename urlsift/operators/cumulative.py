@@ -23,9 +23,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Cut points (groups x buckets doubles) are collected and broadcast only up to
-# this many values (8 MB); beyond it they stay distributed and are joined.
-MAX_BROADCAST_CUTS = 1_000_000
 MAX_BUCKETS = 2048
 
 
@@ -40,6 +37,13 @@ def _bucket_of(value: Column, bounds: Column) -> Column:
     return F.size(F.filter(bounds, lambda b: b < value)).cast("int")
 
 
+def _join_null_safe(rows: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join on equal keys, NULL being equal to NULL."""
+    other = other.withColumnsRenamed({key: f"_other_{key}" for key in keys})
+    same = [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys]
+    return rows.join(other, same, "inner").drop(*[f"_other_{key}" for key in keys])
+
+
 def running_totals(df: DataFrame, group_cols: list[str], order_col: str,
                    value_cols: list[str], descending: bool = True,
                    buckets: int | None = None) -> DataFrame:
@@ -61,11 +65,7 @@ def running_totals(df: DataFrame, group_cols: list[str], order_col: str,
     if fractions:
         cuts = df.groupBy(*groups).agg(
             F.percentile_approx(order_col, fractions, 10_000).alias("_bounds"))
-        max_groups = max(1, MAX_BROADCAST_CUTS // len(fractions))
-        local = cuts.limit(max_groups + 1).collect()
-        if len(local) <= max_groups:
-            cuts = F.broadcast(df.sparkSession.createDataFrame(local, cuts.schema))
-        bucketed = (df.join(cuts, groups, "inner")
+        bucketed = (_join_null_safe(df, cuts, groups)
                     .withColumn("_bucket", _bucket_of(F.col(order_col), F.col("_bounds")))
                     .drop("_bounds"))
     else:
@@ -83,7 +83,7 @@ def running_totals(df: DataFrame, group_cols: list[str], order_col: str,
           for v in value_cols],
         *[F.sum(f"_bt_{v}").over(whole).alias(f"total_{v}") for v in value_cols])
 
-    joined = bucketed.join(offsets, groups + ["_bucket"], "inner")
+    joined = _join_null_safe(bucketed, offsets, groups + ["_bucket"])
     value_order = F.desc(order_col) if descending else F.asc(order_col)
     inside = (Window.partitionBy(*groups, "_bucket").orderBy(value_order)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))

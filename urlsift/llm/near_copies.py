@@ -14,7 +14,8 @@ each class outside the largest group is compared with one member of that group,
 a different one in each band and each of ``TURNS`` turns. This joins a group of
 near-copies of any size with few comparisons. Classes that are then still
 outside are compared with every class of the other groups in their buckets, so
-no link between candidates is lost.
+no link between candidates is lost. That is done in blocks of ``block`` classes,
+by word counts first; only pairs that these leave open are aligned.
 
 Null and empty texts, and texts without words, have no near-copies but equal
 ones (null counts as empty). Keys must be unique; they are integers.
@@ -31,6 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from urlsift.llm.batches import bound_batches, number_words, slices
+from urlsift.llm.blocks import BLOCK, open_pairs, word_counts
 from urlsift.llm.components import components
 from urlsift.llm.storage import stored
 
@@ -140,7 +142,21 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .where(check("text_a", "text_b")).select("a", "b"))
 
 
-def near_copies(docs: DataFrame, key: str, text: str) -> DataFrame:
+def _split_buckets(buckets: DataFrame, groups: DataFrame | None, turn: int) -> DataFrame:
+    """Members of the buckets that hold several groups, with one member of the largest group as ``head``."""
+    grouped = buckets.withColumn("group", F.col("id"))
+    if groups is not None:
+        grouped = buckets.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
+    largest = (grouped.groupBy("band", "value", "group").agg(F.count("*").alias("n"), F.min_by("id", F.xxhash64("id", "band", F.lit(turn))).alias("head"))
+               .groupBy("band", "value").agg(F.max_by(F.struct("group", "head"), F.struct("n", "group")).alias("main"),
+                                             F.sum("n").alias("members"), (F.sum("n") - F.max("n")).alias("others"))
+               .where("others > 0"))
+    return (grouped.join(largest, ["band", "value"])
+            .select("band", "value", "id", "group", (F.col("group") == F.col("main.group")).alias("in_largest"),
+                    F.col("main.head").alias("head"), "members", "others"))
+
+
+def near_copies(docs: DataFrame, key: str, text: str, block: int = BLOCK) -> DataFrame:
     """(key, class): texts linked by near-copies share a class, named by its smallest key."""
     bound_batches(docs.sparkSession)
 
@@ -159,30 +175,24 @@ def near_copies(docs: DataFrame, key: str, text: str) -> DataFrame:
     classes = members.groupBy("digest").agg(F.min("id").alias("same")).select("digest", "same")
     members = members.join(classes, "digest").select("id", "same").checkpoint()
     # Sketches are cheaper to compute for all texts than texts are to move.
-    sketched = stored(texts.select("id", F.posexplode(sketches("text")).alias("band", "value")), "text-sketches")
-    buckets = sketched.join(members.where("id = same").select("id"), "id", "left_semi")
+    sketched = stored(texts.select("id", sketches("text").alias("bands")), "text-sketches")
+    buckets = (sketched.join(members.where("id = same").select("id"), "id", "left_semi")
+               .select("id", F.posexplode("bands").alias("band", "value")))
     shared = buckets.groupBy("band", "value").agg(F.count("*").alias("n")).where("n > 1").drop("n")
     buckets = stored(buckets.join(shared, ["band", "value"]), "text-buckets")
     # From here on only texts that share a bucket are read.
     texts = stored(texts.join(buckets.select("id").distinct(), "id", "left_semi"), "texts-in-buckets")
     links, groups = None, None
-    for turn in range(TURNS + 1):
-        grouped = buckets.withColumn("group", F.col("id"))
-        if groups is not None:
-            grouped = buckets.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
-        heads = (grouped.groupBy("band", "value", "group").agg(F.count("*").alias("n"), F.min_by("id", F.xxhash64("id", "band", F.lit(turn))).alias("head"))
-                 .groupBy("band", "value").agg(F.max_by(F.struct("group", "head"), F.struct("n", "group")).alias("main"), F.count("*").alias("groups"))
-                 .where("groups > 1"))
-        split = grouped.join(heads, ["band", "value"])
-        others = split.where(F.col("group") != F.col("main.group"))
-        if turn < TURNS:
-            pairs = others.select(F.col("id").alias("a"), F.col("main.head").alias("b"))
-        else:
-            others = others.select("band", "value", F.col("id").alias("a"), F.col("group").alias("group_a"))
-            pairs = (others.join(split.select("band", "value", F.col("id").alias("b"), "group", F.col("main.group").alias("largest")), ["band", "value"])
-                     .where("group_a <> group and (group = largest or a > b)").select("a", "b"))
+    for turn in range(TURNS):
+        split = _split_buckets(buckets, groups, turn)
+        pairs = split.where(~F.col("in_largest")).select(F.col("id").alias("a"), F.col("head").alias("b"))
         found = _verified(pairs.distinct(), texts).checkpoint()
         links = found if links is None else links.union(found)
         groups = components(links)
+    split = stored(_split_buckets(buckets, groups, TURNS), "split-buckets")
+    profiles = (texts.join(split.select("id").distinct(), "id", "left_semi")
+                .select("id", word_counts(F.col("text")).alias("counts")).join(sketched, "id"))
+    pairs = open_pairs(split, stored(profiles, "text-profiles"), ALIKE, block)
+    groups = components(links.union(_verified(pairs, texts).checkpoint()))
     return (members.join(groups.withColumnRenamed("id", "same"), "same", "left")
             .select(F.col("id").alias(key), F.coalesce("component", "same").alias("class")))

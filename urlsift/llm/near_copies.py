@@ -173,7 +173,7 @@ def near_copies(docs: DataFrame, key: str, text: str, block: int = BLOCK) -> Dat
     digest = F.unhex(F.sha2("text", 256))
     members = texts.select("id", digest.alias("digest"))
     classes = members.groupBy("digest").agg(F.min("id").alias("same")).select("digest", "same")
-    members = members.join(classes, "digest").select("id", "same").checkpoint()
+    members = stored(members.join(classes, "digest").select("id", "same"), "equal-texts")
     # Sketches are cheaper to compute for all texts than texts are to move.
     sketched = stored(texts.select("id", sketches("text").alias("bands")), "text-sketches")
     buckets = (sketched.join(members.where("id = same").select("id"), "id", "left_semi")
@@ -186,13 +186,13 @@ def near_copies(docs: DataFrame, key: str, text: str, block: int = BLOCK) -> Dat
     for turn in range(TURNS):
         split = _split_buckets(buckets, groups, turn)
         pairs = split.where(~F.col("in_largest")).select(F.col("id").alias("a"), F.col("head").alias("b"))
-        found = _verified(pairs.distinct(), texts).checkpoint()
+        found = stored(_verified(pairs.distinct(), texts), "near-copy-links")
         links = found if links is None else links.union(found)
         groups = components(links)
     split = stored(_split_buckets(buckets, groups, TURNS), "split-buckets")
     profiles = (texts.join(split.select("id").distinct(), "id", "left_semi")
                 .select("id", word_counts(F.col("text")).alias("counts")).join(sketched, "id"))
     pairs = open_pairs(split, stored(profiles, "text-profiles"), ALIKE, block)
-    groups = components(links.union(_verified(pairs, texts).checkpoint()))
+    groups = components(links.union(_verified(pairs, texts)))
     return (members.join(groups.withColumnRenamed("id", "same"), "same", "left")
             .select(F.col("id").alias(key), F.coalesce("component", "same").alias("class")))

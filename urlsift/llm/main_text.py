@@ -1,17 +1,17 @@
 """The main text of web pages, by a tree-structured model over the elements of a page.
 
-Every block element is either content or not. Its tag, its class and id words,
-the length of its own text and the part of it that stands in links each speak
-for one or the other, and a child tends to be what its parent is. Messages
-passed from the leaves to the root and back give every element its exact
-marginal probability of being content; the text of elements above one half is
-the result.
+Every block element is content, or stands around content, or has none in it.
+Its tag, its class and id names, the length of its own text and the part of it
+that stands in links each speak for one of these, and so does what its parent
+is. Messages passed from the leaves to the root and back give every element its
+exact marginal probability of being content; the text of elements above one
+half is the result.
 
 All potentials are counted on labelled pages. Pages label themselves where
 they mark their article: what is in it is content, save for parts whose role
-says otherwise, and everything else is not. A part with one of ``OTHER_ROLES``
-is never content, and what stands directly in such parts is counted apart from
-what stands in others.
+says otherwise, and everything else is not. Names only choose these labels; on
+the pages that are read, they are evidence like any other. A part whose name
+merely contains a role, such as ``with-sidebar``, may be either and is not counted.
 
 A block's white space becomes single spaces; blocks are joined by newlines. A
 null page is an empty one, and an empty page has an empty text. Unclosed tags,
@@ -46,10 +46,16 @@ CLOSES_ITSELF = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol pre "
                            "section table ul".split())
 ARTICLE = frozenset(["article", "main"])
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Tags and class words of page parts that are not the article's text.
 OTHER_ROLES = frozenset("nav header footer aside form menu sidebar ad ads advert advertisement banner promo sponsored notice cookie "
                         "consent comment comments reply replies disqus share social related newsletter subscribe breadcrumb pagination".split())
-MOST_EVIDENCE = 6.0    # log odds that an element's own features give at most
+MOST_EVIDENCE = 6.0    # log odds that a tag or name gives at most
+MOST_BY_TEXT = 2.0     # and the length of a text or its links; a heading is as short as a menu entry
+LEAST_LOG = -300.0     # keeps products of chances above zero
+UNSEEN = 0.05          # share of elements that may be anything, whatever their parent is
+STATES = NONE, AROUND, CONTENT = range(3)    # no content in it, not content but with some in it, content
+NONE_BELOW = (1 - 2e-6, 1e-6, 1e-6)          # what elements are in one without content; the rest keeps messages above zero
 
 
 @dataclass
@@ -60,11 +66,8 @@ class Element:
     chars: int = 0
     linked: int = 0
 
-    def is_other(self) -> bool:
-        return self.tag in OTHER_ROLES or not OTHER_ROLES.isdisjoint(self.names)
-
     def features(self) -> list[str]:
-        found = [f"is {self.tag}", *(f"is {name}" for name in self.names)]
+        found = [f"tag {self.tag}", *(f"name {name}" for name in self.names)]
         if self.chars:
             found += [f"length {self.chars.bit_length()}", f"links {4 * self.linked // self.chars}"]
         return found
@@ -116,7 +119,7 @@ def parse(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
             close({"p"})
         if elements[stack[-1]].tag in CLOSES_ITSELF.get(tag, ()):
             close(CLOSES_ITSELF[tag])
-        names = [part for m in NAMED.finditer(token[4]) for part in NAME_PART.findall((m[1] or m[2] or m[3] or "").lower())] if token[4] else []
+        names = [name for m in NAMED.finditer(token[4]) for name in (m[1] or m[2] or m[3] or "").lower().split()] if token[4] else []
         elements.append(Element(stack[-1], tag, names))
         stack.append(len(elements) - 1)
         open_tags[tag] += 1
@@ -125,45 +128,62 @@ def parse(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
     return elements, blocks
 
 
-def own_labels(elements: list[Element]) -> list[bool] | None:
-    """Which elements are content by the page's own marks; None if it marks no article."""
+def own_labels(elements: list[Element]) -> list[int | None] | None:
+    """What each element is by the page's own marks, None where they leave it open; None if it marks no article."""
     if not any(e.tag in ARTICLE for e in elements):
         return None
-    labels: list[bool] = []
+    labels: list[int | None] = []
     for e in elements:
-        labels.append(not e.is_other() and (e.tag in ARTICLE or e.parent >= 0 and labels[e.parent]))
+        within = labels[e.parent] if e.parent >= 0 else NONE
+        if e.tag in OTHER_ROLES or e.tag not in HEADINGS and not OTHER_ROLES.isdisjoint(e.names):
+            labels.append(NONE)
+        elif e.tag in ARTICLE:
+            labels.append(CONTENT)
+        elif within == CONTENT and e.tag not in HEADINGS and any(not OTHER_ROLES.isdisjoint(NAME_PART.findall(name)) for name in e.names):
+            labels.append(None)
+        else:
+            labels.append(within)
+    for i in range(len(elements) - 1, 0, -1):
+        if labels[i] != NONE and labels[elements[i].parent] == NONE:
+            labels[elements[i].parent] = AROUND
     return labels
 
 
+def _scaled(weights: list[float]) -> list[float]:
+    total = sum(weights)
+    return [w / total for w in weights]
+
+
 @dataclass(frozen=True)
 class PageModel:
-    evidence: dict[str, float]             # log odds that a feature gives for content
-    inherited: dict[bool, tuple[float, float]]   # chance of content under a parent that is not, and that is, by its role
+    evidence: dict[str, tuple[float, ...]]     # log odds of each state against the one a feature speaks for most
+    inherited: tuple[tuple[float, ...], ...]   # chance of each state under a parent in each state
+
+    def own_evidence(self, element: Element) -> list[float]:
+        known = [self.evidence[f] for f in element.features() if f in self.evidence]
+        odds = [sum(each) for each in zip(*known)] or [0.0] * len(STATES)
+        return [exp(max(x - max(odds), LEAST_LOG)) for x in odds]
 
     def marginals(self, elements: list[Element]) -> list[float]:
         """Probability of content for each element, by one pass up and one down the tree."""
-        # Messages are likelihoods (not content, content), scaled to sum to 1.
-        own, others = [], [e.is_other() for e in elements]
-        for e, other in zip(elements, others):
-            odds = max(-MOST_EVIDENCE, min(MOST_EVIDENCE, sum(self.evidence.get(f, 0.0) for f in e.features()))) if not other else -30.0
-            own.append((1 / (1 + exp(odds)), 1 / (1 + exp(-odds))))
+        # Messages are likelihoods of the states, scaled to sum to 1.
+        own = [self.own_evidence(e) for e in elements]
+        parents = {e.parent for e in elements}
+        for i, weights in enumerate(own):
+            if i not in parents:
+                weights[AROUND] = 0.0
         up: list = [None] * len(elements)
         for i in range(len(elements) - 1, 0, -1):
-            no, yes = own[i]
+            x, y, z = own[i] = _scaled(own[i])
             parent = elements[i].parent
-            up[i] = tuple(no * (1 - p) + yes * p for p in self.inherited[others[parent]])
-            a, b = own[parent][0] * up[i][0], own[parent][1] * up[i][1]
-            own[parent] = a / (a + b), b / (a + b)
-        chance = self.inherited[False][0]
-        found = [own[0][1] * chance / (own[0][1] * chance + own[0][0] * (1 - chance))]
+            up[i] = [x * a + y * b + z * c for a, b, c in self.inherited]
+            own[parent] = _scaled([p * q for p, q in zip(own[parent], up[i])])
+        found = [_scaled(own[0])]
         for i in range(1, len(elements)):
-            under_other, under_content = self.inherited[others[elements[i].parent]]
             # What the parent knows without this child, then the child's own evidence.
-            a, b = (1 - found[elements[i].parent]) / up[i][0], found[elements[i].parent] / up[i][1]
-            yes = own[i][1] * (a * under_other + b * under_content)
-            no = own[i][0] * (a * (1 - under_other) + b * (1 - under_content))
-            found.append(yes / (yes + no))
-        return found
+            x, y, z = (p / q for p, q in zip(found[elements[i].parent], up[i]))
+            found.append(_scaled([w * (x * a + y * b + z * c) for w, a, b, c in zip(own[i], *self.inherited)]))
+        return [each[CONTENT] for each in found]
 
     def text(self, html: str | None) -> str:
         elements, blocks = parse(html or "")
@@ -185,24 +205,24 @@ def fit(pages: DataFrame, html: str = "html", sample: int = 5_000) -> PageModel:
                 elements, _ = parse(page.as_py())
                 labels = own_labels(elements)
                 for e, label in zip(elements, labels or []):
+                    if label is None:
+                        continue
                     counts.update((f, label) for f in [*e.features(), "any"])
                     if e.parent >= 0:
-                        counts[f"under {labels[e.parent]} {elements[e.parent].is_other()}", label] += 1
+                        counts[f"under {labels[e.parent]}", label] += 1
             yield pa.RecordBatch.from_pydict({"feature": pa.array([f for f, _ in counts], pa.string()),
-                                              "content": pa.array([c for _, c in counts], pa.bool_()),
+                                              "state": pa.array([s for _, s in counts], pa.int32()),
                                               "n": pa.array(list(counts.values()), pa.int64())})
 
-    rows = drawn.mapInArrow(count, "feature string, content boolean, n long").groupBy("feature", "content").agg(F.sum("n").alias("n")).collect()
-    seen = Counter({(row.feature, row.content): row.n for row in rows})
-    rate = lambda f, c: (seen[f, c] + 0.5) / (seen["any", c] + 1)
+    rows = drawn.mapInArrow(count, "feature string, state int, n long").groupBy("feature", "state").agg(F.sum("n").alias("n")).collect()
+    seen = Counter({(row.feature, row.state): row.n for row in rows})
     features = {f for f, _ in seen if f != "any" and not f.startswith("under ")}
-
-    def chance(parent: bool, other: bool) -> float:
-        yes, no = (seen[f"under {parent} {other}", c] for c in (True, False))
-        return min((yes + 1) / (yes + no + 2), 1e-4 if other else 1.0)
-
-    return PageModel({f: log(rate(f, True) / rate(f, False)) for f in features},
-                     {other: (chance(False, other), chance(True, other)) for other in (False, True)})
+    rates = {f: [log((seen[f, s] + 0.5) / (seen["any", s] + 1)) for s in STATES] for f in features}
+    evidence = {f: tuple(max(rate - max(each), -(MOST_EVIDENCE if f.startswith(("tag ", "name ")) else MOST_BY_TEXT)) for rate in each)
+                for f, each in rates.items()}
+    chances = [tuple((1 - UNSEEN) * share + UNSEEN / len(STATES) for share in _scaled([seen[f"under {parent}", s] + 0.5 for s in STATES]))
+               for parent in (AROUND, CONTENT)]
+    return PageModel(evidence, (NONE_BELOW, *chances))
 
 
 def main_text_column(html: str | Column, model: PageModel) -> Column:

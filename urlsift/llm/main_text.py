@@ -34,7 +34,8 @@ from urlsift.llm.batches import bound_batches
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|noscript|template|textarea|iframe|svg|select|button)\b[^>]*(?:>.*?(?:</\1\s*>|\Z)|\Z)"
+    r"|<svg(?=[\s/])(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?<=/)>"
+    r"|<(script|style|title|noscript|template|textarea|iframe|svg|select|button)(?![^\s/>])[^>]*(?:>.*?(?:</\1\s*>|\Z)|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*)(?:>|\Z)"
     r"|</?[!?a-z][^>]*(?:>|\Z)", re.S | re.I)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)

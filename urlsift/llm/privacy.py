@@ -1,15 +1,16 @@
 """Personal data in texts, and the terms that give it away.
 
 Identifiers (e-mail addresses, IP addresses, payment cards, phone numbers) are
-found by pattern. Each identifier is a protected entity. Words near its
-mentions may reveal it as well as the identifier itself does: a nickname that
-only ever stands beside one address, say. How strongly a term reveals an
-entity is their pointwise mutual information over the documents of the
-corpus, held against the entity's own information content. A term discloses
-an entity when it carries at least ``DISCLOSURE`` of that content and stands
-near the entity in at least ``SUPPORT`` different contexts; copies of one
-context count once. ``sanitise`` puts the name of its kind in place of each
-identifier and ``[term]`` in place of disclosing terms.
+found by pattern. Each identifier is a protected entity. Other words of the
+documents that name it may reveal it as well as the identifier itself does: a
+nickname that only ever occurs together with one address, say. How strongly a
+term reveals an entity is their pointwise mutual information over the documents
+of the corpus, held against the entity's own information content. A term
+discloses an entity when it carries at least ``DISCLOSURE`` of that content and
+occurs with the entity in at least ``SUPPORT`` different texts; copies of one
+text count once. ``sanitise`` puts the name of its kind in place of each
+identifier, and ``[term]`` in place of each occurrence of a disclosing term in
+the documents that name its entity.
 
 A null text counts as empty. Rows that share a key share their disclosing
 terms' positions, so keys should be unique.
@@ -29,8 +30,6 @@ from urlsift.llm.spans import SPANS
 
 KINDS = ["email", "ip", "card", "phone"]
 TERM = "term"
-CONTEXT_WORDS = 8      # on each side of a mention
-CONTEXT_CHARS = 160    # on each side of a mention, at most
 SUPPORT = 3
 DISCLOSURE = 0.9
 
@@ -75,60 +74,88 @@ def identifiers(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def nearby(text: str, start: int, end: int) -> list[tuple[str, int, int]]:
-    """Words around a mention, in lower case, with their places; words cut by the edge of the context are left out."""
-    low, high = max(0, start - CONTEXT_CHARS), min(len(text), end + CONTEXT_CHARS)
-    left = [m for m in WORD.finditer(text, low, start) if m.start() > low or low == 0]
-    right = [m for m in WORD.finditer(text, end, high) if m.end() < high or high == len(text)]
-    return [(m[0].lower(), *m.span()) for m in left[-CONTEXT_WORDS:] + right[:CONTEXT_WORDS]]
-
-
-MENTION = "struct<entity:string,context:array<struct<term:string,start:int,end:int>>>"
+def words(text: str) -> Iterator[tuple[str, int, int]]:
+    """Words outside identifiers, in lower case, with their places."""
+    at = 0
+    for start, end in [*sorted((s, e) for _, s, e in identifiers(text)), (len(text), len(text))]:
+        for m in WORD.finditer(text, at, max(at, start)):
+            yield m[0].lower(), *m.span()
+        at = max(at, end)
 
 
 def scan_column(text: str | Column) -> Column:
-    """Identifiers of a text, and their mentions with the words around them."""
-    @F.arrow_udf(f"struct<spans:{SPANS},mentions:array<{MENTION}>>")
+    """Identifiers of a text, and the entities that they name."""
+    @F.arrow_udf(f"struct<spans:{SPANS},entities:array<string>>")
     def scan(texts: pa.Array) -> pa.Array:
         kind = pa.struct([("spans", pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))),
-                          ("mentions", pa.list_(pa.struct([("entity", pa.string()), ("context", pa.list_(pa.struct(
-                              [("term", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))])))])
+                          ("entities", pa.list_(pa.string()))])
         rows = []
         for begin, stop in slices(texts):
             for text in texts[begin:stop].to_pylist():
                 found = identifiers(text or "")
                 rows.append({"spans": [dict(zip(("kind", "start", "end"), span)) for span in found],
-                             "mentions": [{"entity": f"{k}:{text[s:e].lower()}",
-                                           "context": [dict(zip(("term", "start", "end"), word)) for word in nearby(text, s, e)]}
-                                          for k, s, e in found]})
+                             "entities": sorted({f"{k}:{text[s:e].lower()}" for k, s, e in found})})
         return pa.array(rows, kind)
 
     return scan(text)
 
 
+def terms_column(text: str | Column) -> Column:
+    """The different words of a text outside its identifiers."""
+    @F.arrow_udf("array<string>")
+    def terms(texts: pa.Array) -> pa.Array:
+        return pa.array([sorted({word for word, _, _ in words(text.as_py() or "")}) for text in texts], pa.list_(pa.string()))
+
+    return terms(text)
+
+
+def places_column(text: str | Column, terms: str | Column) -> Column:
+    """Spans of every occurrence of the given terms."""
+    @F.arrow_udf(SPANS)
+    def places(texts: pa.Array, wanted: pa.Array) -> pa.Array:
+        rows = []
+        for text, each in zip(texts, wanted):
+            each = set(each.as_py())
+            rows.append([{"kind": TERM, "start": s, "end": e} for word, s, e in words(text.as_py() or "") if word in each])
+        return pa.array(rows, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))
+
+    return places(text, terms)
+
+
+def _disclosing(texts: DataFrame, found: DataFrame) -> DataFrame:
+    """(entity, term): the terms that disclose an entity, from whole documents."""
+    total = found.count()
+    named = (found.where(F.size("entities") > 0).groupBy("copy")
+             .agg(F.min("key").alias("key"), F.count("*").alias("copies"), F.first("entities").alias("entities")))
+    named = named.select("copy", "key", "copies", F.explode("entities").alias("entity"))
+    entities = (named.groupBy("entity").agg(F.sum("copies").alias("entity_docs"), F.count("*").alias("texts"))
+                .where((F.col("texts") >= SUPPORT) & (F.col("entity_docs") < total)).drop("texts"))
+    named = named.join(entities, "entity").checkpoint()
+    one_of_each = named.select("copy", F.col("key").alias("of")).distinct()
+    terms = (texts.join(one_of_each, (texts["copy"] == one_of_each["copy"]) & F.col("key").eqNullSafe(F.col("of")))
+             .select(texts["copy"], F.explode(terms_column("text")).alias("term")))
+    split = F.array_distinct(F.split(F.lower("text"), "[^\\p{L}]+"))
+    term_docs = texts.select(F.explode(split).alias("term")).groupBy("term").agg(F.count("*").alias("term_docs")).where(F.col("term_docs") >= SUPPORT)
+    content = -F.log2(F.col("entity_docs") / total)
+
+    def discloses(together: Column) -> Column:
+        return F.log2(together * float(total) / F.col("entity_docs") / F.col("term_docs")) >= DISCLOSURE * content
+
+    # A term too common to disclose an entity, even if it were in all of its documents, is not counted with it.
+    return (terms.join(term_docs, "term").join(named, "copy").where(discloses(F.col("entity_docs")))
+            .groupBy("entity", "term", "entity_docs", "term_docs").agg(F.count("*").alias("texts"), F.sum("copies").alias("together"))
+            .where((F.col("texts") >= SUPPORT) & discloses(F.col("together"))).select("entity", "term"))
+
+
 def find(docs: DataFrame, key: str, text: str) -> DataFrame:
     """One row per document: its key and ``spans``, the identifiers and disclosing terms in it."""
     bound_batches(docs.sparkSession)
-    found = docs.select(F.col(key).alias("key"), scan_column(F.col(text)).alias("found")).select("key", "found.*").checkpoint()
-    mentions = found.select("key", F.explode("mentions").alias("m")).select(
-        "key", "m.entity", F.xxhash64(F.transform("m.context", lambda w: w["term"])).alias("place"), F.explode("m.context").alias("word"))
-    mentions = mentions.select("key", "entity", "place", "word.*")
-    pairs = (mentions.groupBy("entity", "term", "place", "key").agg(F.lit(1).alias("one"))
-             .groupBy("entity", "term", "place").agg(F.count("*").alias("docs"))
-             .groupBy("entity", "term").agg(F.count("*").alias("places"), F.sum("docs").alias("together"))
-             .where(F.col("places") >= SUPPORT))
-    entities = (found.select("key", F.explode(F.array_distinct("mentions.entity")).alias("entity"))
-                .groupBy("entity").agg(F.count("*").alias("entity_docs")))
-    words = F.array_distinct(F.split(F.lower(F.col(text)), "[^\\p{L}]+"))
-    terms = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("term_docs"))
-    total = found.count()
-    content = -F.log2(F.col("entity_docs") / total)
-    shared = F.log2(F.col("together") * float(total) / F.col("entity_docs") / F.col("term_docs"))
-    disclosing = (pairs.join(entities, "entity").join(terms, "term")
-                  .where((content > 0) & (shared >= DISCLOSURE * content)).select("entity", "term"))
-    added = (mentions.join(disclosing, ["entity", "term"])
-             .groupBy("key").agg(F.collect_set(F.struct(F.lit(TERM).alias("kind"), "start", "end")).alias("terms"))
-             .withColumnRenamed("key", "of"))
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("copy"))
+    found = texts.select("key", "copy", scan_column("text").alias("found")).select("key", "copy", "found.*").checkpoint()
+    wanted = (found.select("key", F.explode("entities").alias("entity")).join(_disclosing(texts, found), "entity")
+              .groupBy("key").agg(F.collect_set("term").alias("wanted")).withColumnRenamed("key", "of"))
+    added = (texts.join(wanted, F.col("key").eqNullSafe(F.col("of"))).select("of", places_column("text", "wanted").alias("terms"))
+             .groupBy("of").agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms")))
     return (found.join(added, F.col("key").eqNullSafe(F.col("of")), "left")
             .select(F.col("key").alias(key), F.concat("spans", F.coalesce("terms", F.array().cast(SPANS))).alias("spans")))
 

@@ -53,6 +53,7 @@ OTHER_ROLES = frozenset("nav header footer aside form menu sidebar ad ads advert
                         "consent comment comments reply replies disqus share social related newsletter subscribe breadcrumb pagination".split())
 MOST_EVIDENCE = 6.0    # log odds that a tag or name gives at most
 MOST_BY_TEXT = 2.0     # and the length of a text or its links; a heading is as short as a menu entry
+UNSEEN_ROLE = -16.0    # log odds of content in a part whose whole name is a role, if no labelled page has it
 LEAST_LOG = -300.0     # keeps products of chances above zero
 UNSEEN = 0.05          # share of elements that may be anything, whatever their parent is
 STATES = NONE, AROUND, CONTENT = range(3)    # no content in it, not content but with some in it, content
@@ -223,6 +224,8 @@ def fit(pages: DataFrame, html: str = "html", sample: int = 5_000) -> PageModel:
                 for f, each in rates.items()}
     chances = [tuple((1 - UNSEEN) * share + UNSEEN / len(STATES) for share in _scaled([seen[f"under {parent}", s] + 0.5 for s in STATES]))
                for parent in (AROUND, CONTENT)]
+    # A role that no labelled page has is evidence too, which a few paragraphs outweigh.
+    evidence = {f"name {role}": (0.0, UNSEEN_ROLE, UNSEEN_ROLE) for role in OTHER_ROLES} | evidence
     return PageModel(evidence, (NONE_BELOW, *chances))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urlsift.llm import credentials, language, main_text, mixing, near_copies, near_vectors, passages, privacy, spans, subwords
+from urlsift.llm import byte_pairs, credentials, language, main_text, mixing, near_copies, near_vectors, passages, privacy, spans, subwords
 from urlsift.llm.pieces import PieceTrie
 
 
@@ -82,3 +82,12 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = main_text.fit(pages)
     return (pages.select("page_id", "url", main_text.main_text_column("html", model).alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
+
+
+def byte_encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and digest of every document's byte-pair ids, and a digest of the bytes that they decode to."""
+    model = byte_pairs.BytePairs()
+    docs = _table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return byte_pairs.encode(docs, model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(byte_pairs.packed_column("ids"), 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decode_column("ids", model), 256).alias("decoded_sha256"))

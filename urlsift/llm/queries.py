@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urlsift.llm import byte_pairs, credentials, language, main_text, mixing, near_copies, near_vectors, passages, privacy, spans, subwords
+from urlsift.llm import byte_pairs, collocations, credentials, language, main_text, mixing, near_copies, near_vectors, passages, privacy, spans, subwords
 from urlsift.llm.pieces import PieceTrie
 
 
@@ -91,3 +91,8 @@ def byte_encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return byte_pairs.encode(docs, model).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(byte_pairs.packed_column("ids"), 256).alias("ids_sha256"),
         F.sha2(byte_pairs.decode_column("ids", model), 256).alias("decoded_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words most often occur together."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"), "lang", "text")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urlsift.llm import byte_pairs, collocations, credentials, language, main_text, mixing, near_copies, near_vectors, passages, privacy, spans, subwords
+from urlsift.llm import byte_pairs, collocations, credentials, language, main_text, mixing, near_copies, near_vectors, passages, privacy, spans, subwords, whitening
 from urlsift.llm.pieces import PieceTrie
 
 
@@ -96,3 +96,10 @@ def byte_encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2000 phrases of each language whose words most often occur together."""
     return collocations.collocations(_table(spark, tables_dir, "documents"), "lang", "text")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the 16 main components, scaled to unit variance; deviations that a long cannot hold are null."""
+    found = whitening.whiten(_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"), "embedding")
+    return found.select("vec_id", "white.component", "white.n", F.col("white.deviation").try_cast("long").alias("deviation"),
+                        "white.whitened", "white.explained", "white.identity_error")

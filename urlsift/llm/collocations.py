@@ -19,6 +19,7 @@ phrases with their counts in each run.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -93,8 +94,13 @@ def _cells(hashes: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
     return (hashes % np.uint64(cells)).astype(np.int64), ((hashes >> np.uint64(32)) % np.uint64(cells)).astype(np.int64)
 
 
-def _counted(batches: Iterator[pa.RecordBatch], known: np.ndarray, scan: int, shards: int, longest: int) -> Iterator[pa.RecordBatch]:
-    """Phrases of up to ``longest`` words that this scan counts, with their first scan and their number in each run."""
+def _counted(batches: Iterator[pa.RecordBatch], packed: bytes, lengths: int, scan: int, shards: int, longest: int) -> Iterator[pa.RecordBatch]:
+    """Phrases of up to ``longest`` words that this scan counts, with their first scan and their number in each run.
+
+    ``packed`` is the compressed table of cells, for so many ``lengths`` of phrases.
+    """
+    known = np.frombuffer(zlib.decompress(packed), dtype=np.uint8).reshape(lengths, -1)
+
     def rows(lang: str, words: pa.Array, codes: np.ndarray, at: np.ndarray, since: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:
         key = codes[at].astype(np.int64)
         for k in range(1, size):
@@ -190,8 +196,10 @@ def frequent_phrases(docs: DataFrame, lang: str, text: str, least: int = LEAST,
     latest = {0: 0}     # for each length, the last scan from which some phrase of it may be extended
     scan, counting, finished = 0, None, []
     while due := [size for size, since in latest.items() if since > scan - shards and size < longest]:
-        def count(batches, known=known, scan=scan, top=max(due) + 1):
-            return _counted(batches, known, scan, shards, top)
+        packed = docs.sparkSession.sparkContext.broadcast(zlib.compress(known, 1))
+
+        def count(batches, packed=packed, scan=scan, top=max(due) + 1):
+            return _counted(batches, packed.value, longest - 1, scan, shards, top)
 
         seen = (runs.where(F.col("shard") == scan % shards).select("lang", "words", "codes")
                 .mapInArrow(count, "lang string, phrase string, size int, since int, n long").withColumn("known", F.lit(False)))
@@ -201,6 +209,7 @@ def frequent_phrases(docs: DataFrame, lang: str, text: str, least: int = LEAST,
         now = tables.store(seen.groupBy("lang", "phrase").agg(F.max("size").alias("size"), F.max("since").alias("since"),
                                                               F.sum("n").alias("n"), F.max("known").alias("known"))
                            .where(~over | (F.col("n") >= least)), f"scan-{scan}")
+        packed.destroy()    # each scan has its own; none is needed once its counts are stored
         finished.append(tables.store(now.where(over).select("lang", "phrase", "size", "n"), f"finished-{scan}"))
         if scan:
             tables.drop(f"scan-{scan - 1}")

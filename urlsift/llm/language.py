@@ -6,24 +6,29 @@ it into pieces (a forward pass); that of a text is the product over its words.
 Piece probabilities are learned from labelled texts by expectation
 maximisation, starting from the vocabulary's own scores.
 
-Words are runs of letters in lower case; runs of over 49 letters are scored in
-stretches of 49. A null text or one without letters is ``und`` with score 0.
+Words are runs of letters in lower case; runs of over 24 letters are scored in
+stretches of 24. A null text or one without letters is ``und`` with score 0.
+
+The most probable of the known languages may still be a poor guess. ``gain``
+tells how much better it explains the text than equal chances for all pieces do,
+as the mean difference of log probabilities per letter. Languages that were not
+learned have little gain or none.
 """
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from urlsift.llm.batches import bound_batches, number_words, slices
 from urlsift.llm.pieces import LONGEST_WORD, PieceTrie
 
-LETTERS = re.compile(r"[^\W\d_]{1,%d}" % (LONGEST_WORD - 1))
+LETTERS = regex.compile(r"\p{L}{1,%d}" % (LONGEST_WORD - 1))
 UNKNOWN = "und"
 SMOOTHING = 0.1
 
@@ -87,25 +92,29 @@ def fit(labelled: DataFrame, trie: PieceTrie, text: str = "text", language: str
 
 
 def identify_column(text: str | Column, model: LanguageModel) -> Column:
-    """A struct of the most probable language and its posterior probability; ties go to the first by name."""
+    """A struct of the most probable language, its posterior probability, and ``gain``; ties go to the first by name."""
     names = np.array([*model.languages, UNKNOWN], dtype=object)
+    pieces = np.isfinite(model.trie.scores)
+    chances = np.column_stack([model.chances, pieces / pieces.sum()])
 
-    @F.arrow_udf("lang string, score double")
+    @F.arrow_udf("lang string, score double, gain double")
     def identify(texts: pa.Array) -> pa.Array:
-        langs, scores = [], []
+        columns = [[np.zeros(0, dtype)] for dtype in (int, float, float)]
         for start, end in slices(texts):
             rows = texts[start:end].to_pylist()
             words, row, place = _letter_words(rows)
-            each = model.trie.log_likelihood(words, model.chances)
+            each = model.trie.log_likelihood(words, chances)
             # Counts of nothing come as integers.
             total = np.stack([np.bincount(row, each[place, k], len(rows)) for k in range(each.shape[1])], axis=1).astype(float)
-            total += np.log(model.shares)
-            total = np.exp(total - total.max(axis=1, keepdims=True))
-            total /= total.sum(axis=1, keepdims=True)
-            empty = np.bincount(row, minlength=len(rows)) == 0
-            langs.append(np.where(empty, len(names) - 1, total.argmax(axis=1)))
-            scores.append(np.where(empty, 0.0, total.max(axis=1)))
-        lang = names[np.concatenate(langs)] if langs else []
-        return pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(np.concatenate(scores) if scores else [], pa.float64())], ["lang", "score"])
+            letters = np.bincount(row, np.array([len(word) - 1 for word in words], dtype=float)[place], len(rows))
+            total, background = total[:, :-1] + np.log(model.shares), total[:, -1]
+            best = total.max(axis=1)
+            total = np.exp(total - best[:, None])
+            found = (np.where(letters > 0, total.argmax(axis=1), len(names) - 1), np.where(letters > 0, 1 / total.sum(axis=1), 0.0),
+                     np.where(letters > 0, (best - background) / np.maximum(letters, 1), 0.0))
+            for column, part in zip(columns, found):
+                column.append(part)
+        lang, score, gain = map(np.concatenate, columns)
+        return pa.StructArray.from_arrays([pa.array(names[lang], pa.string()), pa.array(score), pa.array(gain)], ["lang", "score", "gain"])
 
     return identify(text)

@@ -17,7 +17,7 @@ import numpy as np
 MARK = "▁"            # stands for a space inside pieces
 UNKNOWN_PENALTY = 10.0     # how far below the worst piece a character outside the vocabulary scores
 BLOCK_CHARS = 1_000_000    # characters whose lattices are held at once
-LONGEST_WORD = 50          # characters; keeps products of piece probabilities within a double
+LONGEST_WORD = 25          # characters; products of so many probabilities of even the rarest pieces stay within a double
 SCALE = 12.0               # per character, for the same reason
 
 

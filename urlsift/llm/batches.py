@@ -9,7 +9,8 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 SLICE_BYTES = 8_000_000
 
@@ -22,6 +23,11 @@ def bound_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", SLICE_BYTES)
 
 
+def text_digest(text: str | Column) -> Column:
+    """128 bits that tell texts apart, in place of the text or of a key that several texts may share."""
+    return F.unhex(F.md5(text))
+
+
 def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Cut a column of texts or lists into runs of rows of about ``most`` bytes or elements, one row at least."""
     measure = pc.list_value_length if pa.types.is_list(texts.type) else pc.binary_length

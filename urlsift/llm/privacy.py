@@ -12,8 +12,11 @@ text count once. ``sanitise`` puts the name of its kind in place of each
 identifier, and ``[term]`` in place of each occurrence of a disclosing term in
 the documents that name its entity.
 
-A null text counts as empty. Rows that share a key share their disclosing
-terms' positions, so keys should be unique.
+A null text counts as empty. Rows are told apart by key and text: each of several
+rows under one key gets the spans of its own text.
+
+Each text is searched once. Texts that name an entity, a small part of a corpus,
+are kept beside what was found in them, and later steps read only those.
 """
 
 from __future__ import annotations
@@ -25,8 +28,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from urlsift.llm.batches import bound_batches, slices
+from urlsift.llm.batches import bound_batches, slices, text_digest
 from urlsift.llm.spans import SPANS
+from urlsift.llm.storage import stored
 
 KINDS = ["email", "ip", "card", "phone"]
 TERM = "term"
@@ -126,14 +130,13 @@ def _disclosing(texts: DataFrame, found: DataFrame) -> DataFrame:
     """(entity, term): the terms that disclose an entity, from whole documents."""
     total = found.count()
     named = (found.where(F.size("entities") > 0).groupBy("copy")
-             .agg(F.min("key").alias("key"), F.count("*").alias("copies"), F.first("entities").alias("entities")))
-    named = named.select("copy", "key", "copies", F.explode("entities").alias("entity"))
+             .agg(F.count("*").alias("copies"), F.first("entities").alias("entities")))
+    named = named.select("copy", "copies", F.explode("entities").alias("entity"))
     entities = (named.groupBy("entity").agg(F.sum("copies").alias("entity_docs"), F.count("*").alias("texts"))
                 .where((F.col("texts") >= SUPPORT) & (F.col("entity_docs") < total)).drop("texts"))
-    named = named.join(entities, "entity").checkpoint()
-    one_of_each = named.select("copy", F.col("key").alias("of")).distinct()
-    terms = (texts.join(one_of_each, (texts["copy"] == one_of_each["copy"]) & F.col("key").eqNullSafe(F.col("of")))
-             .select(texts["copy"], F.explode(terms_column("text")).alias("term")))
+    named = stored(named.join(entities, "entity"), "recurring-entities")
+    terms = (found.join(named.select("copy").distinct(), "copy", "left_semi")
+             .select("copy", F.explode(terms_column("text")).alias("term")).distinct())
     split = F.array_distinct(F.split(F.lower("text"), "[^\\p{L}]+"))
     term_docs = texts.select(F.explode(split).alias("term")).groupBy("term").agg(F.count("*").alias("term_docs")).where(F.col("term_docs") >= SUPPORT)
     content = -F.log2(F.col("entity_docs") / total)
@@ -148,16 +151,19 @@ def _disclosing(texts: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def find(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """One row per document: its key and ``spans``, the identifiers and disclosing terms in it."""
+    """One row per document: its key, ``copy`` (a digest of its text) and ``spans``, the identifiers and disclosing terms in it."""
     bound_batches(docs.sparkSession)
-    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("copy"))
-    found = texts.select("key", "copy", scan_column("text").alias("found")).select("key", "copy", "found.*").checkpoint()
-    wanted = (found.select("key", F.explode("entities").alias("entity")).join(_disclosing(texts, found), "entity")
-              .groupBy("key").agg(F.collect_set("term").alias("wanted")).withColumnRenamed("key", "of"))
-    added = (texts.join(wanted, F.col("key").eqNullSafe(F.col("of"))).select("of", places_column("text", "wanted").alias("terms"))
-             .groupBy("of").agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms")))
-    return (found.join(added, F.col("key").eqNullSafe(F.col("of")), "left")
-            .select(F.col("key").alias(key), F.concat("spans", F.coalesce("terms", F.array().cast(SPANS))).alias("spans")))
+    texts = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
+    found = texts.select("key", "text", scan_column("text").alias("found")).select(
+        "key", text_digest("text").alias("copy"), "found.*", F.when(F.size("found.entities") > 0, F.col("text")).alias("text"))
+    found = stored(found, "identifiers")
+    terms = stored(_disclosing(texts, found), "disclosing-terms")
+    wanted = stored(found.select("copy", F.explode("entities").alias("entity")).distinct().join(terms, "entity")
+                    .groupBy("copy").agg(F.collect_set("term").alias("wanted")), "disclosing-terms-by-text")
+    naming, others = found.where(F.size("entities") > 0), found.where(F.size("entities") == 0)
+    added = places_column("text", F.coalesce("wanted", F.array().cast("array<string>")))
+    return (naming.join(wanted, "copy", "left").select("key", "copy", F.concat("spans", added).alias("spans"))
+            .union(others.select("key", "copy", "spans")).withColumnRenamed("key", key))
 
 
 def redact(text: str, spans: list[tuple[str, int, int]]) -> str:
@@ -177,6 +183,6 @@ def sanitise(docs: DataFrame, key: str, text: str) -> DataFrame:
         return pa.array([None if t is None else redact(t, [(s["kind"], s["start"], s["end"]) for s in found or []])
                          for t, found in zip(texts.to_pylist(), spans.to_pylist())], pa.string())
 
-    found = find(docs, key, text).select(F.col(key).alias("_found_key"), F.col("spans").alias("_found_spans"))
-    joined = docs.join(found, F.col(key).eqNullSafe(F.col("_found_key")), "left")
+    found = find(docs, key, text).where(F.size("spans") > 0).select("copy", "spans").dropDuplicates(["copy"]).toDF("_found_copy", "_found_spans")
+    joined = docs.join(found, text_digest(F.coalesce(text, F.lit(""))) == F.col("_found_copy"), "left")
     return joined.withColumn(text, rewritten(F.col(text), F.col("_found_spans"))).select(docs.columns)

@@ -18,7 +18,8 @@ no link between candidates is lost. That is done in blocks of ``block`` classes,
 by word counts first; only pairs that these leave open are aligned.
 
 Null and empty texts, and texts without words, have no near-copies but equal
-ones (null counts as empty). Keys must be unique; they are integers.
+ones (null counts as empty). Keys are integers. Rows that share a key but not
+their text each get the class of their own text.
 """
 
 from __future__ import annotations
@@ -170,19 +171,23 @@ def near_copies(docs: DataFrame, key: str, text: str, block: int = BLOCK) -> Dat
             found += [sketch(row) if len(row) else None for row in np.split(hashes[places], np.cumsum(counts)[:-1])]
         return pa.array(found, pa.list_(pa.int64()))
 
-    texts = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    digest = F.unhex(F.sha2("text", 256))
-    members = texts.select("id", digest.alias("digest"))
-    classes = members.groupBy("digest").agg(F.min("id").alias("same")).select("digest", "same")
-    members = stored(members.join(classes, "digest").select("id", "same"), "equal-texts")
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")).select("*", digest)
+    # Rows may share a key, so each different text gets a number of its own, which storing fixes.
+    classes = stored(rows.groupBy("digest").agg(F.min("key").alias("first")).withColumn("id", F.monotonically_increasing_id()), "different-texts")
+
+    def of_each(part: DataFrame, chosen: DataFrame, column: str) -> DataFrame:
+        """A column of ``part`` by number of the text, from one row of each text."""
+        one = part.join(chosen.withColumnRenamed("digest", "of"), (F.col("digest") == F.col("of")) & (F.col("key") == F.col("first")))
+        return one.groupBy("digest", "id").agg(F.first(column).alias(column)).drop("digest")
+
     # Sketches are cheaper to compute for all texts than texts are to move.
-    sketched = stored(texts.select("id", sketches("text").alias("bands")), "text-sketches")
-    buckets = (sketched.join(members.where("id = same").select("id"), "id", "left_semi")
-               .select("id", F.posexplode("bands").alias("band", "value")))
+    sketched = stored(of_each(rows.select("key", "digest", sketches("text").alias("bands")), classes, "bands"), "text-sketches")
+    buckets = sketched.select("id", F.posexplode("bands").alias("band", "value"))
     shared = buckets.groupBy("band", "value").agg(F.count("*").alias("n")).where("n > 1").drop("n")
     buckets = stored(buckets.join(shared, ["band", "value"]), "text-buckets")
     # From here on only texts that share a bucket are read.
-    texts = stored(texts.join(buckets.select("id").distinct(), "id", "left_semi"), "texts-in-buckets")
+    texts = stored(of_each(rows, classes.join(buckets.select("id").distinct(), "id", "left_semi"), "text"), "texts-in-buckets")
     links, groups = None, None
     for turn in range(TURNS):
         split = _split_buckets(buckets, groups, turn)
@@ -195,5 +200,6 @@ def near_copies(docs: DataFrame, key: str, text: str, block: int = BLOCK) -> Dat
                 .select("id", word_counts(F.col("text")).alias("counts")).join(sketched, "id"))
     pairs = open_pairs(split, stored(profiles, "text-profiles"), ALIKE, block)
     groups = components(links.union(_verified(pairs, texts)))
-    return (members.join(groups.withColumnRenamed("id", "same"), "same", "left")
-            .select(F.col("id").alias(key), F.coalesce("component", "same").alias("class")))
+    named = classes.join(groups, "id", "left").select("digest", "first", F.coalesce("component", "id").alias("component"))
+    names = named.groupBy("component").agg(F.min("first").alias("class"))
+    return rows.join(named.join(names, "component").select("digest", "class"), "digest").select(F.col("key").alias(key), "class")

@@ -10,7 +10,8 @@ axis, and tiles further apart there than similar vectors can be never meet.
 A tile task returns numbers of links per vector and a forest with the
 connections among its vectors, never its pairs. Equal vectors are compared as
 one. Vectors that are null or zero, or hold nulls or non-finite numbers, link
-with nothing, and neither do vectors of different lengths. Keys are unique integers.
+with nothing, and neither do vectors of different lengths. Keys are integers;
+several rows may share one, and each of them counts.
 """
 
 from __future__ import annotations
@@ -37,7 +38,12 @@ def _axes(vectors: DataFrame, length: int) -> np.ndarray:
     """Principal axes as columns; any orthogonal basis serves when there is too little to learn from."""
     if vectors.limit(2).count() < 2:
         return np.eye(length)
-    return PCA(k=length, inputCol="v", outputCol="p").fit(vectors.select(array_to_vector(F.col("vector").cast("array<double>")).alias("v"))).pc.toArray()
+
+    @F.arrow_udf("array<double>")
+    def unit(rows: pa.Array) -> pa.Array:
+        return pa.array(list(_unit(pa.chunked_array([rows]), length)) if len(rows) else [], pa.list_(pa.float64()))
+
+    return PCA(k=length, inputCol="v", outputCol="p").fit(vectors.select(array_to_vector(unit("vector")).alias("v"))).pc.toArray()
 
 
 def _forest(a: np.ndarray, b: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -134,7 +140,9 @@ def near_vectors(rows: DataFrame, key: str, vector: str, least: float = 0.95) ->
     given = rows.select(F.col(key).alias("id"), F.col(vector).alias("vector"))
     finite = F.forall("vector", lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False)))
     usable = given.where(finite & F.exists("vector", lambda x: x != 0))
-    distinct = usable.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")).checkpoint()
+    # Rows may share a key, so each different vector gets a number of its own, which storing fixes.
+    distinct = (usable.groupBy("vector").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+                .withColumn("id", F.monotonically_increasing_id()).checkpoint())
     lengths = [row[0] for row in distinct.select(F.size("vector")).distinct().collect()]
     parts = [_linked(distinct.where(F.size("vector") == n), n, least) for n in sorted(lengths)]
     none = distinct.select("id", F.lit(0).cast("long").alias("links"), F.col("id").alias("tied")).where("false")
@@ -142,7 +150,8 @@ def near_vectors(rows: DataFrame, key: str, vector: str, least: float = 0.95) ->
     groups = components(found.select(F.col("id").alias("a"), F.col("tied").alias("b")))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     each = (distinct.join(links, "id", "left").join(groups, "id", "left")
-            .select("vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "id").alias("component")))
-    members = usable.join(each, "vector").select("id", "links", "component").withColumnRenamed("id", "of")
-    return (given.select("id").join(members, F.col("id") == F.col("of"), "left")
-            .select(F.col("id").alias(key), F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("component", "id").alias("component")))
+            .select("vector", "first", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "id").alias("component")))
+    names = each.groupBy("component").agg(F.min("first").alias("name"))
+    each = each.join(names, "component").select("vector", "links", "name")
+    return (given.join(each, "vector", "left")
+            .select(F.col("id").alias(key), F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("name", "id").alias("component")))

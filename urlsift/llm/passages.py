@@ -12,7 +12,8 @@ text moves for the others. Equal packed strings are counted before they move.
 Windows of a minimiser with over ``CROWDED`` occurrences, as a phrase found in
 many documents has, go to buckets by their own hash instead.
 
-A null text has no words. Keys must be unique.
+A null text has no words. Rows are told apart by key and text, so several rows
+may share a key; equal rows repeat each other like any others.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from urlsift.llm.batches import bound_batches, number_words, slices
+from urlsift.llm.batches import bound_batches, number_words, slices, text_digest
 from urlsift.llm.storage import stored
 
 WINDOW = 35
@@ -89,10 +90,18 @@ def _repeated_in(strings: list[str], times: list[int], window: int) -> list[list
     return places
 
 
+def _keyed(docs: DataFrame, key: str, text: str) -> DataFrame:
+    texts = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
+    return texts.select(F.struct("key", text_digest("text").alias("copy")).alias("key"), "text")
+
+
 def repeated(docs: DataFrame, key: str, text: str, window: int = WINDOW, gram: int = GRAM) -> DataFrame:
-    """Repeated passages by document: (key, spans), spans being lists of first word and end."""
+    """Repeated passages by document: (key, spans), spans being lists of first word and end.
+
+    The key is a struct of the document's ``key`` and a digest of its ``text``.
+    """
     bound_batches(docs.sparkSession)
-    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    texts = _keyed(docs, key, text)
     kind = texts.schema["key"].dataType.simpleString()
 
     def runs(batches):
@@ -144,9 +153,9 @@ def repeated(docs: DataFrame, key: str, text: str, window: int = WINDOW, gram: i
     found = stored(texts.mapInArrow(runs, f"key {kind}, first int, n int, minimiser long, times int"), "passage-runs")
     again = found.groupBy("minimiser").agg(F.sum("times").alias("total")).where("total > 1")
     chosen = (found.join(again, "minimiser")
-              .groupBy("key").agg(F.collect_list(F.struct("first", "n", "minimiser", (F.col("total") > CROWDED).alias("crowded"))).alias("runs")))
+              .groupBy("key").agg(F.collect_set(F.struct("first", "n", "minimiser", (F.col("total") > CROWDED).alias("crowded"))).alias("runs")))
     strings = stored(
-        texts.join(chosen.withColumnRenamed("key", "of"), F.col("key").eqNullSafe(F.col("of"))).select("key", "text", "runs")
+        texts.join(chosen.withColumnRenamed("key", "of"), F.col("key") == F.col("of")).select("key", "text", "runs")
         .mapInArrow(packed, f"key {kind}, first int, bucket long, string string")
         .select("key", "first", F.coalesce("bucket", F.xxhash64("string")).alias("bucket"), "string", F.unhex(F.md5("string")).alias("digest")),
         "packed-passages")
@@ -180,6 +189,5 @@ def strip_repeated(docs: DataFrame, key: str, text: str, window: int = WINDOW) -
                                           ["n_words", "n_removed", "kept"])
 
     spans = repeated(docs, key, text, window).withColumnRenamed("key", "_spans_of")
-    joined = (docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-              .join(spans, F.col("key").eqNullSafe(F.col("_spans_of")), "left"))
-    return joined.select(F.col("key").alias(key), strip("text", "spans").alias("left")).select(key, "left.*")
+    joined = _keyed(docs, key, text).join(spans, F.col("key") == F.col("_spans_of"), "left")
+    return joined.select(F.col("key.key").alias(key), strip("text", "spans").alias("left")).select(key, "left.*")

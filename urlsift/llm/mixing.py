@@ -1,17 +1,20 @@
 """Mixing sources to target weights by Pareto order sampling.
 
-Every source gets a target number of words. A document is due ``target /
-source size`` times: its whole copies are certain, and the remaining fraction
-is its chance of one more. For that last copy the documents of a source are
-ranked by the odds of a random number divided by the odds of inclusion, and
-taken in that order until their words reach what the target still lacks, so a
-source misses its target by less than one document.
+Every source gets a target number of words. Its documents are due unequally
+often: a document of twice the length counts ``PREFERENCE`` more, since long
+texts carry more context, and no document is due more than ``most`` times. Whole
+copies are certain, and the remaining fraction is the chance of one more. For
+these last copies the documents of a source are ranked by the odds of a random
+number divided by the odds of inclusion, and taken in that order until their
+words reach what the target still lacks, so a source misses its target by less
+than one document.
 
 Random numbers are hashes of the document key, so a rerun takes the same
-documents. Only the small table of sources is ever ordered as a whole. Within
-a source, ranks are summed over ``RANGES`` ranges of the random number, and
-only documents of the one range in which the target is reached are ranked
-one by one.
+documents. No source is ever ordered as a whole: ranks are summed over
+``RANGES`` ranges, and only documents of the one range in which the target is
+reached are ranked one by one. What documents must know of their source is a
+small table (a row per source and doubling of length), stored so that Spark
+knows its size and can send it to the documents instead of moving them.
 
 A null source is a source of its own. Documents of size 0 or null are never
 due. Rows with equal keys draw the same number; ties are broken by size.
@@ -22,7 +25,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from urlsift.llm.storage import stored
+
 RANGES = 1 << 16
+PREFERENCE = 0.25
 WORD = "[^\\x20\\x09-\\x0D]+"
 
 
@@ -55,38 +61,58 @@ def targets(sizes: DataFrame, weights: tuple[int, ...], share: float, most: floa
                     F.least("most", F.coalesce(F.col("weight") * F.col("level"), F.col("most"))).alias("target")))
 
 
+def _due(lengths: DataFrame, aims: DataFrame, most: float) -> DataFrame:
+    """Copies due by source and length class: proportional to the class's preference up to ``most``, and exact in total words.
+
+    ``lengths`` has the words of each (source, doubling), ``aims`` each source's target.
+    """
+    same = F.col("source").eqNullSafe(F.col("of"))
+    rows = (lengths.join(aims.withColumnRenamed("source", "of"), same).drop("of")
+            .withColumn("preference", 1 + PREFERENCE * F.col("doubling")))
+    # The most preferred classes reach the limit first. Once k have, the others share what is left by preference,
+    # which holds when the next one stays within the limit.
+    order = Window.partitionBy("source").orderBy(F.desc("preference"))
+    before, after = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(0, Window.unboundedFollowing)
+    left = F.col("target") - most * F.coalesce(F.sum("words").over(before), F.lit(0))
+    unit = F.try_divide(left, F.sum(F.col("words") * F.col("preference")).over(after))
+    rows = rows.withColumn("unit", unit).withColumn("unit", F.max(F.when(F.col("unit") * F.col("preference") <= most, F.col("unit")))
+                                                    .over(Window.partitionBy("source")))
+    due = F.least(F.lit(most), F.coalesce(F.col("unit") * F.col("preference"), F.lit(most)))
+    return rows.select("source", "doubling", "words", "source_size", "target", F.when(F.col("words") > 0, due).otherwise(0.0).alias("due"))
+
+
 def mix(docs: DataFrame, key: str, source: str, size: Column, weights: tuple[int, ...] = (5, 2, 1),
         share: float = 1.5, most: float = 2.0) -> DataFrame:
-    """The rows with a struct ``mix``: size, source_size, target and copies (how often the document is taken)."""
+    """The rows with a struct ``mix``: size, source_size, target, due (expected copies) and copies (how often the document is taken)."""
     draw = (F.pmod(F.xxhash64(F.lit("mix"), F.col(key)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
-                       F.col(source).alias("source"), size.alias("size"), draw.alias("draw"))
-    rows = rows.withColumn("range", F.floor(F.col("draw") * RANGES))
-    ranges = rows.groupBy("source", "range").agg(F.sum("size").alias("words"))
-    plan = targets(ranges.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share, most)
-    rate = F.col("target") / F.col("source_size")
-    plan = (plan.withColumn("whole", F.when(F.col("source_size") > 0, F.floor(rate)).otherwise(0))
-            .withColumn("chance", F.when(F.col("source_size") > 0, rate - F.floor(rate)).otherwise(0.0))
-            .withColumn("lacking", F.col("target") - F.col("whole") * F.col("source_size"))
-            .withColumnRenamed("source", "of"))
-    # The odds ratio rises with the random number, as all documents of a source have equal odds of inclusion.
+                       F.col(source).alias("source"), F.coalesce(size, F.lit(0)).cast("long").alias("size"), draw.alias("draw"))
+    rows = rows.withColumn("doubling", F.when(F.col("size") > 0, F.floor(F.log2("size"))).otherwise(0).cast("int"))
+    lengths = stored(rows.groupBy("source", "doubling").agg(F.sum("size").alias("words")), "source-lengths")
+    aims = targets(lengths.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share, most)
+    plan = stored(_due(lengths, aims, most), "source-plan")
+    same = F.col("source").eqNullSafe(F.col("of"))
+    rows = rows.join(plan.drop("words").toDF("of", "of_doubling", "source_size", "target", "due"),
+                     same & (F.col("doubling") == F.col("of_doubling"))).drop("of", "of_doubling")
+    chance = F.col("due") - F.floor("due")
+    odds = F.col("draw") / (1 - F.col("draw")) * (1 - chance) / chance
+    # Odds from 0 to infinity, as a number from 0 to 1; null where no further copy is possible.
+    rows = rows.withColumn("rank", F.when((chance > 0) & (F.col("size") > 0), odds / (1 + odds))).withColumn("range", F.floor(F.col("rank") * RANGES))
+    lacking = plan.groupBy("source").agg(F.sum(F.col("words") * (F.col("due") - F.floor("due"))).alias("lacking")).withColumnRenamed("source", "of")
     so_far = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    reached = (ranges.withColumn("before", F.coalesce(F.sum("words").over(so_far), F.lit(0)))
-               .join(plan.select("of", "lacking"), F.col("source").eqNullSafe(F.col("of")))
-               .where(F.col("before") < F.col("lacking"))
-               .groupBy("source").agg(F.max_by(F.struct("range", "before"), "range").alias("last")))
-    plan = (plan.join(reached, F.col("of").eqNullSafe(F.col("source")), "left").drop("source"))
-    rows = rows.join(plan, F.col("source").eqNullSafe(F.col("of")))
+    reached = (rows.where("range is not null").groupBy("source", "range").agg(F.sum("size").alias("words"))
+               .withColumn("before", F.coalesce(F.sum("words").over(so_far), F.lit(0)))
+               .join(lacking, same).where(F.col("before") < F.col("lacking"))
+               .groupBy("source").agg(F.max_by(F.struct("range", "before", "lacking"), "range").alias("last")))
+    rows = rows.join(stored(reached, "source-limits").withColumnRenamed("source", "of"), same, "left").drop("of")
 
     def taken(part: DataFrame, extra: Column) -> DataFrame:
-        copies = (F.col("whole") + F.when(extra & (F.col("size") > 0), 1).otherwise(0)).cast("int")
-        return part.select("doc.*", F.struct("size", "source_size", "target", copies.alias("copies")).alias("mix"))
+        copies = (F.when(F.col("size") > 0, F.floor("due")).otherwise(0) + F.when(extra, 1).otherwise(0)).cast("int")
+        return part.select("doc.*", F.struct("size", "source_size", "target", "due", copies.alias("copies")).alias("mix"))
 
-    odds = F.col("draw") / (1 - F.col("draw")) / (F.col("chance") / (1 - F.col("chance")))
-    ranked = Window.partitionBy("source").orderBy(odds, "size").rowsBetween(Window.unboundedPreceding, -1)
     edge = F.coalesce(F.col("range") == F.col("last.range"), F.lit(False))
     clear = taken(rows.where(~edge), F.coalesce(F.col("range") < F.col("last.range"), F.lit(False)))
-    before = F.col("last.before") + F.coalesce(F.sum("size").over(ranked), F.lit(0))
+    ranked = Window.partitionBy("source").orderBy("rank", "size").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = F.col("last.before") + F.coalesce(F.sum("size").over(ranked), F.lit(0))
     # The document that crosses the target is taken if that comes nearer to it.
-    return clear.unionByName(taken(rows.where(edge).withColumn("ahead", before),
-                                   F.col("ahead") + F.col("size") / 2 <= F.col("lacking")))
+    return clear.unionByName(taken(rows.where(edge).withColumn("ahead", ahead), F.col("ahead") + F.col("size") / 2 <= F.col("last.lacking")))

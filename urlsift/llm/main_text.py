@@ -106,7 +106,9 @@ def parse(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
             continue
         if tag == "a":
             links = 0 if token[2] else 1
-        if tag in INLINE:
+        if tag == "br":
+            parts.append("\n")    # white space inside its block
+        if tag in INLINE or tag == "br":
             continue
         if token[2]:
             if open_tags[tag]:

@@ -115,7 +115,7 @@ def _counted(batches: Iterator[pa.RecordBatch], packed: bytes, lengths: int, sca
             part = first[k:k + 200_000]
             phrase = pc.binary_join_element_wise(*[words.take(pa.array(codes[at[part] + i])) for i in range(size)], " ")
             yield pa.RecordBatch.from_pydict({
-                "lang": pa.repeat(pa.scalar(lang), len(part)), "phrase": phrase, "size": pa.repeat(pa.scalar(size, pa.int32()), len(part)),
+                "lang": pa.repeat(pa.scalar(lang), len(part)), "phrase": phrase,
                 "since": pa.array(since[part], pa.int32()), "n": pa.array(times[k:k + 200_000], pa.int64())})
 
     def ready(size: int, hashes: np.ndarray) -> np.ndarray:
@@ -165,7 +165,7 @@ def _cell_numbers(lang: str | Column, phrase: str | Column, cells: int) -> Colum
 
 
 def _mark(known: np.ndarray, fresh: DataFrame, scan: int) -> set[int]:
-    """Note in ``known`` that these phrases may be extended from ``scan`` on; gives their lengths.
+    """Note in ``known`` that these phrases may be extended from ``scan`` on, if not before; gives the lengths of new ones.
 
     The driver receives one bit per cell at most.
     """
@@ -176,7 +176,8 @@ def _mark(known: np.ndarray, fresh: DataFrame, scan: int) -> set[int]:
     for block in blocks:
         bits = np.unpackbits(np.frombuffer(block.bits, dtype=np.uint8), bitorder="little")
         found = (block.block - 1) * len(bits) + np.flatnonzero(bits)
-        flat[found] = np.minimum(flat[found], scan)
+        found = found[flat[found] == NEVER]
+        flat[found] = scan
         sizes.update((found // known.shape[1] + 1).tolist())
     return sizes
 
@@ -194,7 +195,7 @@ def frequent_phrases(docs: DataFrame, lang: str, text: str, least: int = LEAST,
     totals = tables.store(runs.groupBy("lang").agg(F.sum("total").alias("total")), "totals")
     known = np.full((longest - 1, cells), NEVER, dtype=np.uint8)
     latest = {0: 0}     # for each length, the last scan from which some phrase of it may be extended
-    scan, counting, finished = 0, None, []
+    scan, counting, finished, words = 0, None, [], F.size(F.split("phrase", " "))
     while due := [size for size, since in latest.items() if since > scan - shards and size < longest]:
         packed = docs.sparkSession.sparkContext.broadcast(zlib.compress(known, 1))
 
@@ -202,21 +203,19 @@ def frequent_phrases(docs: DataFrame, lang: str, text: str, least: int = LEAST,
             return _counted(batches, packed.value, longest - 1, scan, shards, top)
 
         seen = (runs.where(F.col("shard") == scan % shards).select("lang", "words", "codes")
-                .mapInArrow(count, "lang string, phrase string, size int, since int, n long").withColumn("known", F.lit(False)))
+                .mapInArrow(count, "lang string, phrase string, since int, n long"))
         if counting is not None:
             seen = seen.unionByName(counting)
         over = F.col("since") <= scan - shards + 1
-        now = tables.store(seen.groupBy("lang", "phrase").agg(F.max("size").alias("size"), F.max("since").alias("since"),
-                                                              F.sum("n").alias("n"), F.max("known").alias("known"))
-                           .where(~over | (F.col("n") >= least)), f"scan-{scan}")
+        # A phrase has the same first scan everywhere.
+        now = tables.store(seen.groupBy("lang", "phrase", "since").agg(F.sum("n").alias("n")).where(~over | (F.col("n") >= least)), f"scan-{scan}")
         packed.destroy()    # each scan has its own; none is needed once its counts are stored
-        finished.append(tables.store(now.where(over).select("lang", "phrase", "size", "n"), f"finished-{scan}"))
+        finished.append(tables.store(now.where(over).select("lang", "phrase", words.alias("size"), "n"), f"finished-{scan}"))
         if scan:
             tables.drop(f"scan-{scan - 1}")
-        frequent = F.col("n") >= least
-        for size in _mark(known, now.where(frequent & ~F.col("known") & (F.col("size") < longest)), scan + 1):
+        for size in _mark(known, now.where((F.col("n") >= least) & (words < longest)), scan + 1):
             latest[size] = scan + 1
-        counting = now.where(~over).withColumn("known", frequent)
+        counting = now.where(~over)
         scan += 1
     tables.drop(f"scan-{scan - 1}")
     tables.drop("runs")

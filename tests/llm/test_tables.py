@@ -30,6 +30,20 @@ def test_mix_reaches_targets_and_repeats(spark):
     assert mixing.mix(docs.where("false"), "doc_id", "source", F.col("size")).count() == 0
 
 
+def test_last_copies_follow_the_odds_of_inclusion(spark):
+    """Over many documents, those of a length class are taken as often as they are due."""
+    pick = random.Random(9)
+    docs = spark.createDataFrame([(i, pick.choice(["a", "a", "b", "c"]), 2 ** pick.randrange(1, 9)) for i in range(40_000)], "doc_id long, source string, size long")
+    found = (mixing.mix(docs, "doc_id", "source", F.col("size")).groupBy("source", "size")
+             .agg(F.avg("mix.copies").alias("copies"), F.min("mix.due").alias("due"), F.max("mix.due").alias("most"), F.count("*").alias("n")).collect())
+    for r in found:
+        assert r.due == r.most <= 2 and abs(r.copies - r.due) < 4 * math.sqrt(0.25 / r.n) + 0.01
+    for source in "bc":
+        due = [r.due for r in sorted(found, key=lambda r: r["size"]) if r.source == source]
+        assert due == sorted(due) and (due[0] < due[-1] or due[0] == 2)
+    assert any(r.due < 2 for r in found)
+
+
 def test_main_text_of_marked_and_unmarked_pages(spark):
     # All pages are made up for this test.
     marked = ("<nav><ul><li><a href=x>Home</a></ul></nav><article><h1>Title {0}</h1><p>Some words &amp; more of them, {0} times."

@@ -19,10 +19,11 @@ LEAST_CERTAIN = 0.5    # posterior probability of a language, from which a docum
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text is in one of the labelled languages."""
+    """Documents whose text is in one of the labelled languages, and explained better by it than by chance."""
     model = language.fit(docs, PieceTrie())
     found = docs.withColumn("_found", language.identify_column("text", model))
-    return found.where((F.col("_found.lang") != language.UNKNOWN) & (F.col("_found.score") >= LEAST_CERTAIN)).select(docs.columns)
+    known = (F.col("_found.lang") != language.UNKNOWN) & (F.col("_found.score") >= LEAST_CERTAIN) & (F.col("_found.gain") > 0)
+    return found.where(known).select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -97,9 +97,6 @@ def test_file_round_trip(spark, data_root, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert got == sorted(lines.collect())
-    files = spark.read.schema("value string, file_name string").text(target, wholetext=True)
-    whole = feed_csv.files_to_lines(files.select("file_name", "value"))
-    assert sorted(whole.collect()) == got
 
 
 @pytest.mark.parametrize("line, fields", [

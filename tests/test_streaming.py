@@ -43,12 +43,33 @@ def test_feed_ingest_survives_restart(spark, tmp_path):
     for name, lines in files.items():
         df = spark.createDataFrame([(name, line) for line in lines], "file_name string, line string")
         df.coalesce(1).write.mode("append").partitionBy("file_name").text(landing)
-        stream = jobs.feed_file_stream(spark, landing, name_from_folder=True)
+        stream = jobs.feed_line_stream(spark, landing, name_from_folder=True)
         jobs.run_to_end(jobs.start_ingest(stream, clean, quarantine, checkpoint))
     got = sorted((r.file_name, r.line_no, r.url, r.label)
-                 for r in spark.read.parquet(clean).collect())
+                 for r in jobs.ingested_rows(spark, clean).collect())
     assert got == [("a.csv", 2, "http://a.example", 1), ("b.csv", 2, "http://c.example", 0)]
     reasons = sorted((r.file_name, r.line_no, r.reason)
-                     for r in spark.read.parquet(quarantine).collect())
+                     for r in jobs.ingested_rows(spark, quarantine).collect())
     assert reasons == [("a.csv", 3, "bad_label"), ("b.csv", 3, "null_url")]
-    assert spark.read.parquet(clean).where(F.col("url").isNull()).count() == 0
+    assert jobs.ingested_rows(spark, clean).where(F.col("url").isNull()).count() == 0
+
+
+def test_large_files_are_split_and_replays_change_nothing(spark, tmp_path):
+    landing, clean, quarantine = (str(tmp_path / n) for n in ("landing", "clean", "quarantine"))
+    # Made-up feed files, read in splits of 300 bytes.
+    names = {"long.csv": 400, "short.csv": 3}
+    for name, n in names.items():
+        rows = [(name, "url,label" if i == 0 else f"http://{name}.example/{i},{i % 3}") for i in range(n)]
+        spark.createDataFrame(rows, "file_name string, line string").coalesce(1).write.mode("append").partitionBy("file_name").text(landing)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 300)
+    try:
+        for run in ("first", "replay"):    # a new checkpoint delivers every batch again
+            stream = jobs.feed_line_stream(spark, landing, name_from_folder=True)
+            jobs.run_to_end(jobs.start_ingest(stream, clean, quarantine, str(tmp_path / run)))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    lines = {(name, i + 1): i % 3 for name, n in names.items() for i in range(1, n)}
+    found = [(r.file_name, r.line_no, r.url, r.label) for r in jobs.ingested_rows(spark, clean).collect()]
+    assert sorted(found) == sorted((name, i, f"http://{name}.example/{i - 1}", label) for (name, i), label in lines.items() if label < 2)
+    assert jobs.ingested_rows(spark, quarantine).where("reason = 'bad_label'").count() == sum(label == 2 for label in lines.values())

@@ -19,8 +19,9 @@ field is NULL. A line starting with ``#`` is data, not a comment.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 # A field after its comma: wrapped in quotes up to the next comma or the end, or else whatever holds no comma.
 # Possessive quantifiers keep the search linear and its stack flat, however many quotes a line has.
@@ -151,22 +152,23 @@ def read_feed_files(spark: SparkSession, path: str, name_from_folder: bool = Fal
     file's own, or with ``name_from_folder`` the value of the
     ``file_name=<name>`` folder holding it.
     """
+    return number_lines(raw_lines(spark.read, path, name_from_folder))
+
+
+def raw_lines(reader: DataFrameReader | DataStreamReader, path: str, name_from_folder: bool = False) -> DataFrame:
+    """Lines with what ``number_lines`` needs, from a batch or a streaming reader."""
     schema = "value string, file_name string" if name_from_folder else "value string"
     name = F.col("file_name") if name_from_folder else F.col("_metadata.file_name")
-    raw = (spark.read.schema(schema).option("lineSep", "\n").text(path)
-           .select(F.col("_metadata.file_path").alias("file_path"),
-                   name.alias("file_name"),
-                   F.col("_metadata.file_block_start").alias("block_start"),
-                   F.monotonically_increasing_id().alias("seq"),
-                   F.col("value").alias("line")))
-    return number_lines(raw)
+    return (reader.schema(schema).option("lineSep", "\n").text(path)
+            .select(F.col("_metadata.file_path").alias("file_path"),
+                    name.alias("file_name"),
+                    F.col("_metadata.file_block_start").alias("block_start"),
+                    F.col("value").alias("line")))
 
 
 def number_lines(raw: DataFrame) -> DataFrame:
-    """Line numbers from ``(file_path, file_name, block_start, seq, line)`` rows.
-
-    ``seq`` increases in file order within each split (``block_start``).
-    """
+    """Line numbers from ``(file_path, file_name, block_start, line)`` rows, in file order within each split (``block_start``)."""
+    raw = raw.withColumn("seq", F.monotonically_increasing_id())
     splits = raw.groupBy("file_path", "block_start").agg(
         F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("lines"))
     earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(
@@ -181,18 +183,6 @@ def number_lines(raw: DataFrame) -> DataFrame:
         "line")
 
 
-def files_to_lines(files: DataFrame, file_col: str = "file_name", text_col: str = "value"
-                   ) -> DataFrame:
-    """Cut whole-file text into numbered lines; a final newline ends the last line."""
-    parts = F.split(F.col(text_col), "\n", -1)
-    trimmed = F.when(F.col(text_col).endswith("\n"),
-                     F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
-    exploded = files.select(F.col(file_col).alias("file_name"),
-                            F.posexplode_outer(trimmed).alias("pos", "line"))
-    return exploded.where(F.col("pos").isNotNull()).select(
-        "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
-
-
 def write_ingest(classified: DataFrame, out_dir: str) -> dict[str, str]:
     """Write the clean table, the quarantine and outcome counts as Parquet.
 

@@ -9,8 +9,11 @@ restarted query resumes exactly where the last committed micro-batch ended:
   id, and the current counts are the latest row per key -- a replayed batch
   appends identical rows, so nothing is counted twice and nothing is
   overwritten;
-* scoring and ingest are stateless per row and append through Spark's file
-  sink, whose commit log makes each input row land exactly once.
+* scoring is stateless per row and appends through Spark's file sink, whose
+  commit log makes each input row land exactly once;
+* ingest numbers the lines of the files in each micro-batch (files of any size
+  are read in splits) and appends them with the batch id. A replayed batch
+  appends the same lines again, and ``ingested_rows`` reads each line once.
 
 No watermark is set on the counts: late rows must still be counted, and the
 state is bounded by the number of keys, not by time.
@@ -18,6 +21,7 @@ state is bounded by the number of keys, not by time.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -112,35 +116,41 @@ def start_scoring(stream: DataFrame, scorer: SavedScorer, sink: str, checkpoint:
     return _start(scores, checkpoint, once, "append", path=sink)
 
 
-def feed_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+def feed_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
                      name_from_folder: bool = False) -> DataFrame:
-    """Stream whole delivered CSV files as numbered ``(file_name, line_no, line)`` rows.
+    """Stream the lines of delivered CSV files; a file arrives whole in one micro-batch.
 
     The file name is the file's own name, or with ``name_from_folder`` the
     value of a ``file_name=<name>`` folder holding the delivery.
     """
-    schema = "value string, file_name string" if name_from_folder else "value string"
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.text(folder, wholetext=True)
-    name = F.col("file_name") if name_from_folder else F.col("_metadata.file_name")
-    return feed_csv.files_to_lines(files.select(name.alias("file_name"), "value"))
+    return feed_csv.raw_lines(reader, folder, name_from_folder)
 
 
 def start_ingest(lines: DataFrame, clean_sink: str, quarantine_sink: str,
-                 checkpoint: str, once: bool = True) -> list[StreamingQuery]:
-    """Two appending queries over the same file stream: clean rows and the quarantine."""
-    classified = feed_csv.classify_lines(lines)
-    clean = _start(feed_csv.accepted_rows(classified), f"{checkpoint}/clean", once, "append",
-                   path=clean_sink)
-    rejected = _start(feed_csv.quarantine_rows(classified), f"{checkpoint}/quarantine", once,
-                      "append", path=quarantine_sink)
-    return [clean, rejected]
-
-
-def run_to_end(queries: StreamingQuery | list[StreamingQuery]) -> None:
-    """Wait for ``availableNow`` queries to drain their input, then stop them."""
-    for q in queries if isinstance(queries, list) else [queries]:
-        q.awaitTermination()
-        q.stop()
+                 checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Append the clean rows and the quarantine of a ``feed_line_stream``; read both with ``ingested_rows``."""
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        batch.persist(StorageLevel.MEMORY_AND_DISK)    # read for the numbering and for each sink
+        try:
+            classified = feed_csv.classify_lines(feed_csv.number_lines(batch))
+            for rows, sink in ((feed_csv.accepted_rows(classified), clean_sink),
+                               (feed_csv.quarantine_rows(classified), quarantine_sink)):
+                rows.withColumn("batch_id", F.lit(epoch_id).cast("bigint")).write.mode("append").parquet(sink)
+        finally:
+            batch.unpersist()
+
+    return _start(lines, checkpoint, once, "append", batch_writer=write)
+
+
+def ingested_rows(spark: SparkSession, sink: str) -> DataFrame:
+    """The rows of a sink of ``start_ingest``, each line of a file once."""
+    return spark.read.parquet(sink).drop("batch_id").dropDuplicates(["file_name", "line_no"])
+
+
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait for an ``availableNow`` query to drain its input, then stop it."""
+    query.awaitTermination()
+    query.stop()

@@ -23,13 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_BUCKETS = 2048
-
-
-def default_buckets(df: DataFrame) -> int:
-    """One bucket per shuffle partition, within [1, MAX_BUCKETS]."""
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(parts, MAX_BUCKETS))
+BUCKETS = 64
 
 
 def _bucket_of(value: Column, bounds: Column) -> Column:
@@ -46,21 +40,21 @@ def _join_null_safe(rows: DataFrame, other: DataFrame, keys: list[str]) -> DataF
 
 def running_totals(df: DataFrame, group_cols: list[str], order_col: str,
                    value_cols: list[str], descending: bool = True,
-                   buckets: int | None = None) -> DataFrame:
+                   buckets: int = BUCKETS) -> DataFrame:
     """Adds ``cum_<v>`` and ``total_<v>`` for each value column.
 
     ``df`` must hold one row per ``(group, order value)``. ``cum_<v>`` is the
     sum of ``v`` over rows of the same group whose order value is at or above
     this row's (``descending=True``) or at or below it (``descending=False``);
-    ``total_<v>`` is the group's sum.
+    ``total_<v>`` is the group's sum. Each group is cut into ``buckets``
+    parts, which are the most tasks that can share its window.
     """
     groups = list(group_cols)
     dummy = not groups
     if dummy:
         df = df.withColumn("_grp", F.lit(0))
         groups = ["_grp"]
-    k = buckets or default_buckets(df)
-    fractions = [i / k for i in range(1, k)]
+    fractions = [i / buckets for i in range(1, buckets)]
 
     if fractions:
         cuts = df.groupBy(*groups).agg(

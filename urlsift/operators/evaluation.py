@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from urlsift.functions.ratios import f1_from_pr, safe_ratio
-from urlsift.operators.cumulative import running_totals
+from urlsift.operators.cumulative import BUCKETS, running_totals
 from urlsift.operators.partitioning import materialize
 
 COUNT_COLUMNS = ["tp", "tn", "fp", "fn", "total"]
@@ -111,7 +111,7 @@ def score_groups(scored: DataFrame, score_col: str = "score", label_col: str = "
 
 
 def counts_at_thresholds(per: DataFrame, group_cols: list[str] = (),
-                         buckets: int | None = None) -> DataFrame:
+                         buckets: int = BUCKETS) -> DataFrame:
     """Threshold table from one row per group and distinct score with ``pos``/``neg``."""
     groups = list(group_cols)
     cum = running_totals(per.select(*groups, "threshold", "pos", "neg"), groups, "threshold",
@@ -125,7 +125,7 @@ def counts_at_thresholds(per: DataFrame, group_cols: list[str] = (),
 
 def threshold_counts(scored: DataFrame, score_col: str = "score", label_col: str = "label",
                      group_cols: list[str] = (), decimals: int | None = None,
-                     buckets: int | None = None) -> DataFrame:
+                     buckets: int = BUCKETS) -> DataFrame:
     """Confusion counts at every distinct score threshold, per group.
 
     Rows with a NULL or NaN score, or a label other than 0/1, are ignored.

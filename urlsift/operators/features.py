@@ -31,8 +31,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from urlsift.functions.text import tokenize, with_token_runs
-from urlsift.operators.cumulative import running_totals
-from urlsift.operators.partitioning import materialize
 
 DEFAULT_VOCAB_SIZE = 10_000
 DEFAULT_MIN_DF = 5.0
@@ -167,54 +165,31 @@ class FeatureModel:
                    idf=[r["idf"] for r in rows])
 
 
-# Largest number of rows the final merge of a plain top-k may take in one task
-# (vocab_size rows from each shuffle partition). Beyond it the top-k is taken
-# after an exact term-frequency cut.
-TOP_K_MERGE_BUDGET = 5_000_000
-
-
 def vocabulary_frame(docs: DataFrame, tokens_col: str = "tokens",
                      vocab_size: int = DEFAULT_VOCAB_SIZE, min_df: float = DEFAULT_MIN_DF,
-                     rows: int | None = None,
-                     merge_budget: int = TOP_K_MERGE_BUDGET) -> DataFrame:
+                     rows: int | None = None) -> DataFrame:
     """The vocabulary as a DataFrame ``(token, index, doc_freq, term_freq)``.
 
     Tokens found in at least ``min_df`` rows, ranked by total occurrences
     descending, ties by token ascending (code-point order), first
     ``vocab_size`` kept; ``index`` is the rank minus one.
 
-    The ranking is a top-k over already aggregated tokens. A plain top-k
-    merges ``vocab_size`` rows from every shuffle partition in one task; when
-    that would exceed ``merge_budget`` rows, the exact ``vocab_size``-th
-    largest term frequency is found first (a histogram of term frequencies
-    and bucketed running totals) and only tokens at or above it enter the
-    top-k, so the merge sees about ``vocab_size`` rows. The numbering is a
-    window over at most ``vocab_size`` rows.
+    The ranking is a top-k over already aggregated tokens: each partition of
+    the token table sends its ``vocab_size`` best to the final merge. Adaptive
+    execution keeps these partitions at tens of megabytes, a million tokens or
+    more each, so the merge takes about a hundredth of the token table. The
+    numbering is a window over at most ``vocab_size`` rows.
     """
     if min_df < 1.0 and rows is None:
         rows = docs.count()
     threshold = min_doc_count(min_df, rows or 0)
     eligible = token_stats(docs, tokens_col).where(F.col("doc_freq") >= F.lit(threshold))
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    if partitions * vocab_size > merge_budget:
-        eligible = above_term_freq_cut(materialize(eligible), vocab_size)
     top = eligible.orderBy(F.desc("term_freq"), F.asc("token")).limit(int(vocab_size))
     order = Window.orderBy(F.desc("term_freq"), F.asc("token"))
     return top.select("token", (F.row_number().over(order) - 1).cast("int").alias("index"),
                       "doc_freq", "term_freq")
 
 
-def above_term_freq_cut(stats: DataFrame, k: int) -> DataFrame:
-    """Tokens whose term frequency is at least the k-th largest one (all if fewer).
-
-    Exact: every token of the top k passes, plus those tied with the k-th.
-    """
-    hist = stats.groupBy("term_freq").agg(F.count(F.lit(1)).alias("tokens"))
-    cum = running_totals(hist, [], "term_freq", ["tokens"], descending=True)
-    cut = cum.agg(F.max(F.when(F.col("cum_tokens") >= k, F.col("term_freq")))).first()[0]
-    return stats if cut is None else stats.where(F.col("term_freq") >= F.lit(cut))
-
-
 def fit_features(docs: DataFrame, tokens_col: str = "tokens",
                  vocab_size: int = DEFAULT_VOCAB_SIZE, min_df: float = DEFAULT_MIN_DF,
                  rows: int | None = None) -> FeatureModel:

@@ -25,7 +25,9 @@ from pyspark.sql import types as T
 
 from urlsift.operators.features import FeatureModel
 
-LR_DEFAULTS = dict(maxIter=10_000, regParam=0.3, elasticNetParam=0.0, tol=1e-6,
+# At a tolerance of 1e-6 a fit with an L1 part stops where scores close to 0 are still off by
+# over a thousandth. Some ten more iterations bring all scores within a ten-thousandth.
+LR_DEFAULTS = dict(maxIter=10_000, regParam=0.3, elasticNetParam=0.0, tol=1e-10,
                    standardization=True, fitIntercept=True)
 SVM_DEFAULTS = dict(maxIter=10, regParam=0.3, tol=1e-6, standardization=True,
                     fitIntercept=True)

@@ -1,24 +1,10 @@
-"""Partition counts and lineage: using every core, computing shared inputs once."""
+"""Computing shared inputs once, in the shared checkpoint folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from urlsift.session import checkpoint_root
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over ``min_partitions`` partitions when it has fewer.
-
-    A small file with one row group is read by one task, and every later
-    stage -- tokenising, each optimiser iteration of a model fit -- would run
-    on one core. Large inputs already have at least as many partitions as the
-    cluster has cores and pass through unchanged, with no shuffle.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+from urlsift.session import checkpoint_root, scratch_path
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -31,3 +17,12 @@ def materialize(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Compute ``df`` once into a Parquet table that later steps read instead.
+
+    For large tables: each step reads only the columns it needs.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -27,6 +27,8 @@ from urlsift.plans.workflow import Featurized, featurize_tables
 REG_PARAMS = (0.1, 0.3, 0.5)
 ELASTIC_NET_PARAMS = (0.0, 0.1, 0.2)
 NUM_FOLDS = 5
+SEARCH_TOLERANCE = 1e-6    # enough to rank rows; the chosen setting is fitted again more closely
+PARALLEL_FITS = 8    # each holds a copy of its training folds
 
 FOLD_SCHEMA = T.StructType([
     T.StructField("reg_param", T.DoubleType()),
@@ -40,10 +42,6 @@ def grid(reg_params=REG_PARAMS, elastic_net_params=ELASTIC_NET_PARAMS):
     return [(float(r), float(a)) for r in reg_params for a in elastic_net_params]
 
 
-def default_parallelism(spark: SparkSession) -> int:
-    return max(1, min(8, spark.sparkContext.defaultParallelism))
-
-
 @dataclass
 class Search:
     fitted: Featurized
@@ -64,11 +62,9 @@ class Search:
 
 
 def grid_search(fitted: Featurized, settings=None, num_folds: int = NUM_FOLDS,
-                parallelism: int | None = None) -> Search:
+                parallelism: int = PARALLEL_FITS) -> Search:
     """K-fold cross-validated validation AUC of LR for every grid setting."""
-    spark = fitted.prepared.rebalanced.sparkSession
     settings = settings or grid()
-    parallelism = parallelism or default_parallelism(spark)
     fitted.require_both_classes()
     vectors = assign_folds(fitted.train_vectors, num_folds).select("row_id", "label", "fold",
                                                                    "features")
@@ -79,7 +75,7 @@ def grid_search(fitted: Featurized, settings=None, num_folds: int = NUM_FOLDS,
         def fit_one(task):
             r, a, f = task
             model = models.fit_logistic_regression(vectors.where(F.col("fold") != f),
-                                                   regParam=r, elasticNetParam=a)
+                                                   regParam=r, elasticNetParam=a, tol=SEARCH_TOLERANCE)
             held_out = vectors.where(F.col("fold") == f)
             return models.score_rows(model, held_out, ["label"]).select(
                 F.lit(r).alias("reg_param"), F.lit(a).alias("elastic_net_param"),

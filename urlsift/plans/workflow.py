@@ -1,15 +1,17 @@
 """The shared preparation chain behind every classifier report.
 
 usable rows -> keyed rebalance -> keyed 80/20 split -> tokens -> features
-fitted on the training rows -> vectors. Each step is a lazy DataFrame; the
-only values that reach the driver are a handful of counts (class totals,
-fitted-row and training-class counts) and the fitted vocabulary (bounded by
-its size parameter).
+fitted on the training rows -> vectors. Preparation is lazy. Before features
+are fitted, the prepared rows are written once to the shared folder, so a
+report reads its input twice (for class totals and for the rows), however many
+steps follow. The only values that reach the driver are a handful of counts
+(class totals, fitted-row and training-class counts) and the fitted vocabulary
+(bounded by its size parameter).
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from urlsift.operators import features as feat
 from urlsift.operators import sampling as smp
-from urlsift.operators.partitioning import spread
+from urlsift.operators.partitioning import stored
 from urlsift.sources.tables import labelled_urls
 
 ROW_COLUMNS = ["row_id", "url", "label", "host", "source", "reported_at", "loaded_at"]
@@ -45,7 +47,7 @@ class Prepared:
 def prepare(raw: DataFrame, ratio: str = "all", sample_seed: int = smp.DEFAULT_SEED,
             split_seed: int = smp.DEFAULT_SEED, train_fraction: float = 0.8) -> Prepared:
     """Usable rows, rebalanced and split by keyed draws, with URL tokens."""
-    usable = spread(smp.usable_rows(raw))
+    usable = smp.usable_rows(raw)
     positives, negatives = smp.class_totals(usable)
     reb = smp.rebalance(usable, ratio=ratio, seed=sample_seed, totals=(positives, negatives))
     reb = smp.assign_split(reb, train_fraction, seed=split_seed)
@@ -124,6 +126,7 @@ def featurize(prepared: Prepared, fit_on: str = "train",
     features)."""
     if fit_on not in ("train", "all"):
         raise ValueError(f"fit_on must be 'train' or 'all', not {fit_on!r}")
+    prepared = replace(prepared, rebalanced=stored(prepared.rebalanced, "prepared-rows"))
     is_train = F.col("split") == "train"
     stats = prepared.rebalanced.agg(
         F.count(F.lit(1)).alias("all_rows"), F.count_if(is_train).alias("train_rows"),

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import atexit
 import uuid
 
+from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
 # Settings every job relies on. Adaptive execution re-plans joins and shuffle
@@ -56,6 +58,31 @@ def checkpoint_root(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+_scratch: dict[str, SparkSession] = {}    # folders of this process
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder name under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/urlsift/{name}-{uuid.uuid4().hex[:12]}"
+    """A fresh, unique folder name under the shared checkpoint folder.
+
+    What is written there lasts as long as this Python process, because
+    results may still be read from it; then it is deleted.
+    """
+    path = f"{checkpoint_root(spark)}/urlsift/{name}-{uuid.uuid4().hex[:12]}"
+    _scratch[path] = spark
+    return path
+
+
+def delete_scratch(folder: str, inside: str = "") -> None:
+    """Delete a folder named by ``scratch_path`` in this process, or one folder ``inside`` it."""
+    spark = _scratch[folder]
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{inside}" if inside else folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@atexit.register
+def _delete_all_scratch() -> None:
+    try:
+        for folder in list(_scratch):
+            delete_scratch(folder)
+    except Py4JError:
+        pass    # Spark's own process has ended already

@@ -4,8 +4,9 @@ All vectors are compared, tile by tile. Vectors are unit-scaled and turned onto
 their principal axes, which come in order of variance. Products over the first
 ``LEADING`` axes are taken for whole tiles at once; what the other axes can add
 is at most the product of the norms of what is left there. Only pairs that can
-still reach the threshold get their full product. Tiles are ranges of the first
-axis, and tiles further apart there than similar vectors can be never meet.
+still reach the threshold get their full product. Tiles are boxes on the first
+``BOX_AXES`` axes, halved until each holds about ``TILE`` vectors. Boxes further
+apart than similar vectors can be never meet.
 
 A tile task returns numbers of links per vector and a forest with the
 connections among its vectors, never its pairs. Equal vectors are compared as
@@ -22,12 +23,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from urlsift.llm.components import components
 
 LEADING = 16
+BOX_AXES = 6
 TILE = 8192        # vectors
 STRIP = 1024       # vectors of one tile that are multiplied with the other at once
 DENSE = 0.02       # share of pairs left from which a whole product is cheaper than single ones
@@ -87,27 +89,57 @@ def compare(x: np.ndarray, y: np.ndarray, axes: np.ndarray, least: float, same:
         yield (a[a < b], b[a < b]) if same else (a, b)
 
 
+def _box_column(halvings: list[tuple[np.ndarray, np.ndarray]]) -> Column:
+    """The box of a row with leading coordinates ``at``; a halving has an axis and a cut for each box so far."""
+    @F.arrow_udf("int")
+    def box(rows: pa.Array) -> pa.Array:
+        points = np.array(rows.to_pylist(), dtype=np.float64)
+        found = np.zeros(len(points), dtype=np.int64)
+        for axis, cut in halvings:
+            found = 2 * found + (points[np.arange(len(points)), axis[found]] > cut[found])
+        return pa.array(found, pa.int32())
+
+    return box("at")
+
+
 def _tiles(vectors: DataFrame, axes: np.ndarray, length: int, least: float) -> DataFrame:
-    """Vectors with the pairs of tiles (x, y) that they take part in, and whether they are in x."""
-    @F.arrow_udf("double")
-    def first_axis(rows: pa.Array) -> pa.Array:
-        return pa.array(_unit(pa.chunked_array([rows]), length) @ axes[:, 0] if len(rows) else [], pa.float64())
-
-    placed = vectors.withColumn("at", first_axis("vector")).checkpoint()
-    tiles = -(-placed.count() // TILE)
-    cuts = np.array(placed.approxQuantile("at", [i / tiles for i in range(1, tiles)], 0.1 / tiles) if tiles > 1 else [])
-    low, high = np.concatenate([[-np.inf], cuts]), np.concatenate([cuts, [np.inf]])
+    """Vectors with the pairs of tiles (x, y) that they take part in, and whether they are in x.
+
+    The driver receives a few numbers per tile.
+    """
+    width = min(BOX_AXES, length)
+
+    @F.arrow_udf("array<double>")
+    def leading(rows: pa.Array) -> pa.Array:
+        return pa.array(list(_unit(pa.chunked_array([rows]), length) @ axes[:, :width]) if len(rows) else [], pa.list_(pa.float64()))
+
+    placed = vectors.withColumn("at", leading("vector")).checkpoint()
+    halvings: list[tuple[np.ndarray, np.ndarray]] = []
+    quartiles = F.array(*[F.percentile_approx(F.col("at")[k], [0.25, 0.5, 0.75], 1000) for k in range(width)])
+    for level in range(max(0, placed.count() - 1).bit_length() - (TILE - 1).bit_length()):
+        axis, cut = np.zeros(1 << level, dtype=np.int64), np.zeros(1 << level)
+        for row in placed.groupBy(_box_column(halvings).alias("box")).agg(quartiles.alias("quartiles")).collect():
+            low, middle, high = np.array(row.quartiles).T
+            axis[row.box] = widest = np.argmax(high - low)
+            cut[row.box] = middle[widest]
+        halvings.append((axis, cut))
+    placed = placed.withColumn("box", _box_column(halvings))
+    ends = [F.array(*[end(F.col("at")[k]) for k in range(width)]) for end in (F.min, F.max)]
+    boxes = placed.groupBy("box").agg(ends[0].alias("low"), ends[1].alias("high")).orderBy("box").collect()
+    names, low, high = (np.array([row[k] for row in boxes]) for k in ("box", "low", "high"))
     reach = np.sqrt(2 - 2 * least) + ROUNDING
 
     @F.arrow_udf("array<struct<x:int,y:int,first:boolean>>")
-    def meetings(at: pa.Array) -> pa.Array:
-        own = np.searchsorted(cuts, at.to_numpy(zero_copy_only=False), side="right")
-        # A pair of equal tiles comes once.
-        return pa.array([[{"x": min(t, o), "y": max(t, o), "first": t <= o}
-                          for o in np.flatnonzero((low <= high[t] + reach) & (high >= low[t] - reach)).tolist()] for t in own.tolist()],
-                        pa.list_(pa.struct([("x", pa.int32()), ("y", pa.int32()), ("first", pa.bool_())])))
-
-    return placed.select("id", "copies", "vector", F.explode(meetings("at")).alias("tile")).select("id", "copies", "vector", "tile.*")
+    def meetings(rows: pa.Array) -> pa.Array:
+        own, near = rows.to_pylist(), {}
+        for t in set(own):
+            at = np.searchsorted(names, t)
+            gap = np.maximum(0, np.maximum(low - high[at], low[at] - high))
+            # A pair of equal tiles comes once.
+            near[t] = [{"x": min(t, o), "y": max(t, o), "first": t <= o} for o in names[(gap * gap).sum(axis=1) <= reach * reach].tolist()]
+        return pa.array([near[t] for t in own], pa.list_(pa.struct([("x", pa.int32()), ("y", pa.int32()), ("first", pa.bool_())])))
+
+    return placed.select("id", "copies", "vector", F.explode(meetings("box")).alias("tile")).select("id", "copies", "vector", "tile.*")
 
 
 def _linked(vectors: DataFrame, length: int, least: float) -> DataFrame:

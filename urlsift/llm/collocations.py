@@ -20,6 +20,7 @@ phrases with their counts in each run.
 from __future__ import annotations
 
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -47,6 +48,14 @@ _FROM = bytes(range(ord("A"), ord("Z") + 1)) + b".,;:!?\n\x0b\x0c\r"
 PLAIN = bytes.maketrans(_FROM, _FROM[:26].lower() + BREAK * 10)
 
 
+def _numbering() -> defaultdict:
+    """Numbers words as they come, from 1; a break is 0."""
+    numbers: defaultdict = defaultdict()
+    numbers.default_factory = numbers.__len__
+    numbers[BREAK] = 0
+    return numbers
+
+
 def _runs(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
     """Numbered words of many texts, by language: the different words, and their numbers in text order, -1 for a break."""
     made, held, size = TaskContext.get().partitionId(), {}, 0
@@ -67,10 +76,10 @@ def _runs(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordB
         for start, end in slices(batch["text"]):
             for lang, text in zip(batch["lang"][start:end].to_pylist(), batch["text"][start:end].to_pylist()):
                 if lang not in held:
-                    held[lang] = ({BREAK: 0}, [])
+                    held[lang] = (_numbering(), [])
                 numbers, rows = held[lang]
                 words = (text.encode().translate(PLAIN).replace(BREAK, b" , ") + b" ,").split()
-                rows.append(np.array([numbers.setdefault(word, len(numbers)) for word in words], dtype=np.int32))
+                rows.append(np.fromiter(map(numbers.__getitem__, words), dtype=np.int32, count=len(words)))
                 size += len(words)
                 if size >= RUN_WORDS:
                     yield from done()

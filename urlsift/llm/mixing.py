@@ -88,23 +88,29 @@ def mix(docs: DataFrame, key: str, source: str, size: Column, weights: tuple[int
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
                        F.col(source).alias("source"), F.coalesce(size, F.lit(0)).cast("long").alias("size"), draw.alias("draw"))
     rows = rows.withColumn("doubling", F.when(F.col("size") > 0, F.floor(F.log2("size"))).otherwise(0).cast("int"))
-    lengths = stored(rows.groupBy("source", "doubling").agg(F.sum("size").alias("words")), "source-lengths")
+    # Texts are measured once for all that is decided by source.
+    sizes = stored(rows.select("source", "size", "doubling", "draw"), "document-sizes")
+    lengths = stored(sizes.groupBy("source", "doubling").agg(F.sum("size").alias("words")), "source-lengths")
     aims = targets(lengths.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share, most)
     plan = stored(_due(lengths, aims, most), "source-plan")
     same = F.col("source").eqNullSafe(F.col("of"))
-    rows = rows.join(plan.drop("words").toDF("of", "of_doubling", "source_size", "target", "due"),
-                     same & (F.col("doubling") == F.col("of_doubling"))).drop("of", "of_doubling")
-    chance = F.col("due") - F.floor("due")
-    odds = F.col("draw") / (1 - F.col("draw")) * (1 - chance) / chance
-    # Odds from 0 to infinity, as a number from 0 to 1; null where no further copy is possible.
-    rows = rows.withColumn("rank", F.when((chance > 0) & (F.col("size") > 0), odds / (1 + odds))).withColumn("range", F.floor(F.col("rank") * RANGES))
+
+    def ranked(part: DataFrame) -> DataFrame:
+        """With what is due, and the odds as a number from 0 to 1 and its range; null where no further copy is possible."""
+        chance = F.col("due") - F.floor("due")
+        odds = F.col("draw") / (1 - F.col("draw")) * (1 - chance) / chance
+        # With ==, Spark would add a filter on the doubling and measure each text again for it.
+        return (part.join(plan.drop("words").toDF("of", "of_doubling", "source_size", "target", "due"),
+                          same & F.col("doubling").eqNullSafe(F.col("of_doubling"))).drop("of", "of_doubling")
+                .withColumn("rank", F.when((chance > 0) & (F.col("size") > 0), odds / (1 + odds))).withColumn("range", F.floor(F.col("rank") * RANGES)))
+
     lacking = plan.groupBy("source").agg(F.sum(F.col("words") * (F.col("due") - F.floor("due"))).alias("lacking")).withColumnRenamed("source", "of")
     so_far = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    reached = (rows.where("range is not null").groupBy("source", "range").agg(F.sum("size").alias("words"))
+    reached = (ranked(sizes).where("range is not null").groupBy("source", "range").agg(F.sum("size").alias("words"))
                .withColumn("before", F.coalesce(F.sum("words").over(so_far), F.lit(0)))
                .join(lacking, same).where(F.col("before") < F.col("lacking"))
                .groupBy("source").agg(F.max_by(F.struct("range", "before", "lacking"), "range").alias("last")))
-    rows = rows.join(stored(reached, "source-limits").withColumnRenamed("source", "of"), same, "left").drop("of")
+    rows = ranked(rows).join(stored(reached, "source-limits").withColumnRenamed("source", "of"), same, "left").drop("of")
 
     def taken(part: DataFrame, extra: Column) -> DataFrame:
         copies = (F.when(F.col("size") > 0, F.floor("due")).otherwise(0) + F.when(extra, 1).otherwise(0)).cast("int")
@@ -112,7 +118,7 @@ def mix(docs: DataFrame, key: str, source: str, size: Column, weights: tuple[int
 
     edge = F.coalesce(F.col("range") == F.col("last.range"), F.lit(False))
     clear = taken(rows.where(~edge), F.coalesce(F.col("range") < F.col("last.range"), F.lit(False)))
-    ranked = Window.partitionBy("source").orderBy("rank", "size").rowsBetween(Window.unboundedPreceding, -1)
-    ahead = F.col("last.before") + F.coalesce(F.sum("size").over(ranked), F.lit(0))
+    earlier = Window.partitionBy("source").orderBy("rank", "size").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = F.col("last.before") + F.coalesce(F.sum("size").over(earlier), F.lit(0))
     # The document that crosses the target is taken if that comes nearer to it.
     return clear.unionByName(taken(rows.where(edge).withColumn("ahead", ahead), F.col("ahead") + F.col("size") / 2 <= F.col("last.lacking")))

@@ -73,3 +73,18 @@ def test_large_files_are_split_and_replays_change_nothing(spark, tmp_path):
     found = [(r.file_name, r.line_no, r.url, r.label) for r in jobs.ingested_rows(spark, clean).collect()]
     assert sorted(found) == sorted((name, i, f"http://{name}.example/{i - 1}", label) for (name, i), label in lines.items() if label < 2)
     assert jobs.ingested_rows(spark, quarantine).where("reason = 'bad_label'").count() == sum(label == 2 for label in lines.values())
+
+
+def test_feed_batches_can_be_bounded_by_bytes(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    # Made-up feed files, each of about 30 bytes.
+    lines = [(f"{i}.csv", line) for i in range(10) for line in ("url,label", f"http://{i}.example,1")]
+    spark.createDataFrame(lines, "file_name string, line string").coalesce(1).write.partitionBy("file_name").text(landing)
+    batches = []
+    for most in (1 << 20, 200):
+        clean, quarantine, checkpoint = (str(tmp_path / f"{name}-{most}") for name in ("clean", "quarantine", "ckpt"))
+        stream = jobs.feed_line_stream(spark, landing, name_from_folder=True, max_bytes_per_trigger=most)
+        jobs.run_to_end(jobs.start_ingest(stream, clean, quarantine, checkpoint))
+        assert sorted(r.url for r in spark.read.parquet(clean).collect()) == [f"http://{i}.example" for i in range(10)]
+        batches.append(spark.read.parquet(clean).select("batch_id").distinct().count())
+    assert batches[0] == 1 < batches[1] < 10

@@ -117,15 +117,19 @@ def start_scoring(stream: DataFrame, scorer: SavedScorer, sink: str, checkpoint:
 
 
 def feed_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
-                     name_from_folder: bool = False) -> DataFrame:
+                     name_from_folder: bool = False, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Stream the lines of delivered CSV files; a file arrives whole in one micro-batch.
 
     The file name is the file's own name, or with ``name_from_folder`` the
-    value of a ``file_name=<name>`` folder holding the delivery.
+    value of a ``file_name=<name>`` folder holding the delivery. Micro-batches
+    may be bounded by files or by bytes, not by both. Each has a fixed cost,
+    so where small files arrive in great numbers, bytes are the better bound.
     """
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return feed_csv.raw_lines(reader, folder, name_from_folder)
 
 
@@ -133,14 +137,13 @@ def start_ingest(lines: DataFrame, clean_sink: str, quarantine_sink: str,
                  checkpoint: str, once: bool = True) -> StreamingQuery:
     """Append the clean rows and the quarantine of a ``feed_line_stream``; read both with ``ingested_rows``."""
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.persist(StorageLevel.MEMORY_AND_DISK)    # read for the numbering and for each sink
-        try:
-            classified = feed_csv.classify_lines(feed_csv.number_lines(batch))
+        classified = feed_csv.classify_lines(feed_csv.number_lines(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:    # lines are classified once for both sinks
             for rows, sink in ((feed_csv.accepted_rows(classified), clean_sink),
                                (feed_csv.quarantine_rows(classified), quarantine_sink)):
                 rows.withColumn("batch_id", F.lit(epoch_id).cast("bigint")).write.mode("append").parquet(sink)
         finally:
-            batch.unpersist()
+            classified.unpersist()
 
     return _start(lines, checkpoint, once, "append", batch_writer=write)
 

@@ -61,9 +61,13 @@ def explode_runs(df: DataFrame, keep: list[str], runs_col: str = "runs") -> Data
             .where(F.col("r").isNotNull()))
 
 
-def token_stats(docs: DataFrame, tokens_col: str = "tokens") -> DataFrame:
-    """``(token, doc_freq, term_freq)`` over the rows of ``docs`` (copies counted)."""
-    exploded = explode_runs(with_token_runs(docs.select(tokens_col), tokens_col), [])
+def token_stats(docs: DataFrame, tokens_col: str = "tokens", runs_col: str | None = None) -> DataFrame:
+    """``(token, doc_freq, term_freq)`` over the rows of ``docs`` (copies counted).
+
+    ``runs_col`` names term counts that the rows already carry (``with_token_runs``).
+    """
+    counted = docs if runs_col else with_token_runs(docs.select(tokens_col), tokens_col)
+    exploded = explode_runs(counted, [], runs_col or "runs")
     return (exploded.groupBy(F.col("r.token").alias("token"))
             .agg(F.count(F.lit(1)).alias("doc_freq"), F.sum("r.tf").alias("term_freq")))
 
@@ -167,7 +171,7 @@ class FeatureModel:
 
 def vocabulary_frame(docs: DataFrame, tokens_col: str = "tokens",
                      vocab_size: int = DEFAULT_VOCAB_SIZE, min_df: float = DEFAULT_MIN_DF,
-                     rows: int | None = None) -> DataFrame:
+                     rows: int | None = None, runs_col: str | None = None) -> DataFrame:
     """The vocabulary as a DataFrame ``(token, index, doc_freq, term_freq)``.
 
     Tokens found in at least ``min_df`` rows, ranked by total occurrences
@@ -183,7 +187,7 @@ def vocabulary_frame(docs: DataFrame, tokens_col: str = "tokens",
     if min_df < 1.0 and rows is None:
         rows = docs.count()
     threshold = min_doc_count(min_df, rows or 0)
-    eligible = token_stats(docs, tokens_col).where(F.col("doc_freq") >= F.lit(threshold))
+    eligible = token_stats(docs, tokens_col, runs_col).where(F.col("doc_freq") >= F.lit(threshold))
     top = eligible.orderBy(F.desc("term_freq"), F.asc("token")).limit(int(vocab_size))
     order = Window.orderBy(F.desc("term_freq"), F.asc("token"))
     return top.select("token", (F.row_number().over(order) - 1).cast("int").alias("index"),
@@ -192,13 +196,14 @@ def vocabulary_frame(docs: DataFrame, tokens_col: str = "tokens",
 
 def fit_features(docs: DataFrame, tokens_col: str = "tokens",
                  vocab_size: int = DEFAULT_VOCAB_SIZE, min_df: float = DEFAULT_MIN_DF,
-                 rows: int | None = None) -> FeatureModel:
+                 rows: int | None = None, runs_col: str | None = None) -> FeatureModel:
     """Fit vocabulary and IDF on ``docs`` (copies counted as rows).
 
-    ``rows`` is the number of rows of ``docs`` when the caller already knows it.
+    ``rows`` is the number of rows of ``docs`` when the caller already knows it,
+    ``runs_col`` the column of their term counts when they have one.
     """
     rows = docs.count() if rows is None else rows
-    vocab = vocabulary_frame(docs, tokens_col, vocab_size, min_df, rows).collect()
+    vocab = vocabulary_frame(docs, tokens_col, vocab_size, min_df, rows, runs_col).collect()
     vocab.sort(key=lambda r: r["index"])
     return FeatureModel(tokens=[r["token"] for r in vocab],
                         doc_freq=[int(r["doc_freq"]) for r in vocab],

@@ -14,7 +14,7 @@ from urlsift.operators.reports import merge_single_rows
 from urlsift.plans.bayes import bayes_run, fit_bayes, quality_row
 from urlsift.plans.detectors import GROUP, labelled_scores
 from urlsift.plans.linear import fit_lr, lr_run
-from urlsift.plans.workflow import Featurized, featurize, featurize_tables, prepare
+from urlsift.plans.workflow import Featurized, featurize, featurize_tables, prepare, stored_counts
 from urlsift.sources.tables import detector_scores, labelled_urls
 
 BACKTEST_SCHEMA = ("month date, train_rows bigint, test_rows bigint, tp bigint, tn bigint, fp bigint, "
@@ -59,23 +59,23 @@ def monthly_backtest(spark: SparkSession, tables_dir: str, parallelism: int = 4)
     """Naive Bayes retrained for each month on reports seen and loaded before it, tested on that month.
 
     Months without test rows, or whose training rows lack a class, are left
-    out. ``parallelism`` months are fitted at once.
+    out. ``parallelism`` months are fitted at once, all from rows that are
+    tokenised and counted once.
     """
-    raw = labelled_urls(spark, tables_dir)
-    usable = smp.usable_rows(raw)
+    usable = stored_counts(smp.usable_rows(labelled_urls(spark, tables_dir)), "backtest-rows")
     month_of = F.date_trunc("month", "reported_at")
     months = [r[0] for r in usable.select(month_of.cast("date")).distinct().collect()]
 
     def one_month(month) -> DataFrame | None:
         start = F.lit(month).cast("timestamp")
-        prepared = prepare(raw.where((F.col("reported_at") < start) & (F.col("loaded_at") < start)),
+        prepared = prepare(usable.where((F.col("reported_at") < start) & (F.col("loaded_at") < start)),
                            train_fraction=1.0)
         if not prepared.positives or not prepared.negatives:
             return None
         fitted = featurize(prepared)
         if not all(fitted.train_classes) or not fitted.features.size:
             return None
-        quality = quality_row(fit_bayes(fitted).scores(with_tokens(usable.where(month_of == start))))
+        quality = quality_row(fit_bayes(fitted).scores(usable.where(month_of == start)))
         return quality.select(F.lit(month).alias("month"), F.lit(fitted.train_rows).cast("bigint").alias("train_rows"),
                               F.col("total").alias("test_rows"), "tp", "tn", "fp", "fn", "precision", "recall", "f1", "auc")
 

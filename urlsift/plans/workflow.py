@@ -4,7 +4,8 @@ usable rows -> keyed rebalance -> keyed 80/20 split -> tokens -> features
 fitted on the training rows -> vectors. Preparation is lazy. Before features
 are fitted, the prepared rows are written once to the shared folder, so a
 report reads its input twice (for class totals and for the rows), however many
-steps follow. The only values that reach the driver are a handful of counts
+steps follow. Reports that fit several models to parts of the same rows store
+them once for all (``stored_counts``). The only values that reach the driver are a handful of counts
 (class totals, fitted-row and training-class counts) and the fitted vocabulary
 (bounded by its size parameter).
 """
@@ -17,12 +18,14 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from urlsift.functions.text import with_token_runs
 from urlsift.operators import features as feat
 from urlsift.operators import sampling as smp
 from urlsift.operators.partitioning import stored
 from urlsift.sources.tables import labelled_urls
 
 ROW_COLUMNS = ["row_id", "url", "label", "host", "source", "reported_at", "loaded_at"]
+RUNS = "token_runs"
 
 
 @dataclass
@@ -44,6 +47,15 @@ class Prepared:
         return self.rebalanced.where(F.col("split") == "test")
 
 
+def stored_counts(rows: DataFrame, name: str) -> DataFrame:
+    """Rows stored with their tokens and term counts, for several fits to parts of them.
+
+    ``prepare`` and ``featurize`` neither compute nor store these again.
+    """
+    rows = rows if "tokens" in rows.columns else feat.with_tokens(rows)
+    return stored(with_token_runs(rows, "tokens", RUNS), name)
+
+
 def prepare(raw: DataFrame, ratio: str = "all", sample_seed: int = smp.DEFAULT_SEED,
             split_seed: int = smp.DEFAULT_SEED, train_fraction: float = 0.8) -> Prepared:
     """Usable rows, rebalanced and split by keyed draws, with URL tokens."""
@@ -51,7 +63,7 @@ def prepare(raw: DataFrame, ratio: str = "all", sample_seed: int = smp.DEFAULT_S
     positives, negatives = smp.class_totals(usable)
     reb = smp.rebalance(usable, ratio=ratio, seed=sample_seed, totals=(positives, negatives))
     reb = smp.assign_split(reb, train_fraction, seed=split_seed)
-    reb = feat.with_tokens(reb)
+    reb = reb if RUNS in reb.columns else feat.with_tokens(reb)
     return Prepared(raw=raw, usable=usable, rebalanced=reb, positives=positives,
                     negatives=negatives)
 
@@ -126,7 +138,9 @@ def featurize(prepared: Prepared, fit_on: str = "train",
     features)."""
     if fit_on not in ("train", "all"):
         raise ValueError(f"fit_on must be 'train' or 'all', not {fit_on!r}")
-    prepared = replace(prepared, rebalanced=stored(prepared.rebalanced, "prepared-rows"))
+    runs_col = RUNS if RUNS in prepared.rebalanced.columns else None
+    if not runs_col:
+        prepared = replace(prepared, rebalanced=stored(prepared.rebalanced, "prepared-rows"))
     is_train = F.col("split") == "train"
     stats = prepared.rebalanced.agg(
         F.count(F.lit(1)).alias("all_rows"), F.count_if(is_train).alias("train_rows"),
@@ -134,7 +148,7 @@ def featurize(prepared: Prepared, fit_on: str = "train",
         F.count_if(is_train & (F.col("label") == 1)).alias("malicious")).first()
     docs = prepared.train if fit_on == "train" else prepared.rebalanced
     rows = stats["train_rows"] if fit_on == "train" else stats["all_rows"]
-    model = feat.fit_features(docs, vocab_size=vocab_size, min_df=min_df, rows=rows)
+    model = feat.fit_features(docs, vocab_size=vocab_size, min_df=min_df, rows=rows, runs_col=runs_col)
     return Featurized(prepared=prepared, features=model,
                       train_classes=(int(stats["benign"]), int(stats["malicious"])))
 

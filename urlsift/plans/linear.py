@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from urlsift.operators import evaluation as ev
 from urlsift.operators import models
 from urlsift.operators.reports import merge_single_rows
+from urlsift.operators.sampling import assign_split
 from urlsift.plans.bayes import SCORED_KEEP, quality_row
-from urlsift.plans.workflow import Featurized, featurize, featurize_tables, prepare_tables
+from urlsift.plans.workflow import Featurized, featurize, featurize_tables, prepare_tables, stored_counts
 
 
 @dataclass
@@ -117,11 +118,15 @@ def repeated_holdout(spark: SparkSession, tables_dir: str, rounds: int = 5,
     """Rounds of fresh split, LR refit and test evaluation, plus their mean.
 
     Round ``r`` draws the split with seed ``base_seed + r``; rebalancing keeps
-    its seed. Features and model are refitted per round; rounds are fitted
-    concurrently, each as its own series of Spark jobs.
+    its seed, so the rebalanced rows are tokenised and counted once. Features
+    and model are refitted per round; rounds are fitted concurrently, each as
+    its own series of Spark jobs.
     """
+    shared = prepare_tables(spark, tables_dir)
+    rows = stored_counts(shared.rebalanced, "holdout-rows")
+
     def one_round(r: int) -> DataFrame:
-        prepared = prepare_tables(spark, tables_dir, split_seed=base_seed + r)
+        prepared = replace(shared, rebalanced=assign_split(rows, seed=base_seed + r))
         run = fit_lr(featurize(prepared))
         sizes = prepared.rebalanced.agg(
             F.count_if(F.col("split") == "train").alias("train_rows"),

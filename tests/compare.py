@@ -65,3 +65,13 @@ def same_bag(left: list[tuple], right: list[tuple], rel: float = 1e-6, abs_: flo
             elif u != v:
                 return False, f"row {i}: {x} vs {y}"
     return True, ""
+
+
+def write_reports(spark, folder: str) -> None:
+    """Made-up labelled URLs of January to March 2026."""
+    spark.range(360).selectExpr(
+        "id AS row_id", "concat('http://h', id % 7, '.example/', if(id % 4 = 0, 'login', 'news')) AS url",
+        "cast(id % 4 = 0 AS int) AS label", "'h.example' AS host", "'feed' AS source",
+        "cast(add_months(date'2026-01-10', cast(id % 3 AS int)) AS timestamp) AS reported_at",
+        "cast(add_months(date'2026-01-11', cast(id % 3 AS int)) AS timestamp) AS loaded_at",
+    ).write.parquet(f"{folder}/labelled_urls.parquet")

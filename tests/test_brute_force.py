@@ -10,6 +10,7 @@ import pytest
 
 from tests.test_ingest import split_fields
 from urlsift.operators.cumulative import running_totals
+from tests.compare import write_reports
 from urlsift.plans import audits, ingest, linear, preparation, workflow
 from urlsift.sources.tables import detector_scores, feed_lines, labelled_urls
 
@@ -80,10 +81,11 @@ def test_repeated_holdout_round_zero_is_the_holdout(spark, data_root):
     assert rounds[0].train_rows + rounds[0].test_rows == rounds[1].train_rows + rounds[1].test_rows
 
 
-def test_repeated_holdout_stores_its_rows_once_for_all_rounds(spark, data_root, monkeypatch):
+def test_repeated_holdout_stores_its_rows_once_for_all_rounds(spark, tmp_path, monkeypatch):
+    write_reports(spark, str(tmp_path))
     names, store = [], workflow.stored
     monkeypatch.setattr(workflow, "stored", lambda df, name: names.append(name) or store(df, name))
-    assert linear.repeated_holdout(spark, f"{data_root}/sf0.001", rounds=2).count() == 3
+    assert linear.repeated_holdout(spark, str(tmp_path), rounds=2).count() == 3
     assert len(names) == 1
 
 

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import write_reports
 from urlsift.plans import deployment, ingest, linear, scoring, workflow
 from urlsift.plans.bayes import nb_holdout_report
 from urlsift.sources.feed_csv import classify_by_header
@@ -79,9 +80,8 @@ def test_backtest_learns_only_from_earlier_months(spark, tables, tmp_path):
     assert (before[4].tp, before[4].fp) == (after[4].fp, after[4].tp)
 
 
-def test_backtest_stores_its_rows_once_for_all_months(spark, data_root, tmp_path, monkeypatch):
-    rows = spark.read.parquet(f"{data_root}/sf0.001/labelled_urls.parquet").where("reported_at < '2026-04-01'")
-    rows.write.parquet(f"{tmp_path}/labelled_urls.parquet")
+def test_backtest_stores_its_rows_once_for_all_months(spark, tmp_path, monkeypatch):
+    write_reports(spark, str(tmp_path))
     names, store = [], workflow.stored
     monkeypatch.setattr(workflow, "stored", lambda df, name: names.append(name) or store(df, name))
     assert sorted(r.month.month for r in deployment.monthly_backtest(spark, str(tmp_path)).collect()) == [2, 3]

@@ -2,6 +2,6 @@
 
 from urlsift.functions.keyed import keyed_uniform
 from urlsift.functions.ratios import f1_from_pr, safe_ratio
-from urlsift.functions.text import NON_WORD, tokenize, with_token_runs
+from urlsift.functions.text import WORD, tokenize, with_token_runs
 
-__all__ = ["keyed_uniform", "safe_ratio", "f1_from_pr", "tokenize", "with_token_runs", "NON_WORD"]
+__all__ = ["keyed_uniform", "safe_ratio", "f1_from_pr", "tokenize", "with_token_runs", "WORD"]
